@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recaudo.functions import status
+from recaudo.functions import sqltext, status
 from recaudo.functions.exact import round_ratio, rounded_units
 from recaudo.operators.skew import attach_key_stats
 
@@ -87,3 +87,23 @@ def account_features(rows: DataFrame, **kw) -> DataFrame:
     return df.select(*base, "n_cxc_cliente", "vlr_total_cliente", "tasa_recuperacion_cliente",
                      "pct_pagadas_cliente", "pct_pagadas_cliente_loo",
                      "tasa_recuperacion_cliente_loo")
+
+
+_ACCOUNT_WINDOW = """
+a AS (
+  SELECT source_row_id, q, lbl, count(*) OVER w AS n, sum(vlr_original) OVER w AS vt,
+         sum(q) OVER w AS sq, count(q) OVER w AS nq, sum(lbl) OVER w AS sl
+  FROM e WINDOW w AS (PARTITION BY num_cta))"""
+
+# Reference SQL: account history and leave-one-out features as plain windows.
+ACCOUNT_HISTORY_SQL = sqltext.query(_ACCOUNT_WINDOW + f"""
+SELECT source_row_id AS id_cxc, n AS n_cxc_cliente, vt AS vlr_total_cliente,
+       CAST({sqltext.units('sq', 'nq', 0)} AS DOUBLE) / 10000.0 AS tasa_recuperacion_cliente,
+       {sqltext.ratio('sl', 'n', 4)} AS pct_pagadas_cliente
+FROM a""")
+
+LOO_ACCOUNT_FEATURES_SQL = sqltext.query(_ACCOUNT_WINDOW + f"""
+SELECT source_row_id AS id_cxc, n AS n_cxc_cliente,
+       {sqltext.ratio('sl - lbl', 'n - 1', 4)} AS pct_pagadas_cliente_loo,
+       CAST({sqltext.units('sq - q', 'n - 1', 0)} AS DOUBLE) / 10000.0 AS tasa_recuperacion_cliente_loo
+FROM a""")

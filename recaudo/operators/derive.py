@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recaudo.functions import bands, dates, status
+from recaudo.functions import bands, dates, sqltext, status
 
 
 def ledger_dates(df: DataFrame) -> DataFrame:
@@ -94,3 +94,22 @@ def derive_row_columns(receivables: DataFrame, keep_raw: bool = False) -> DataFr
     df = receivable_bands(receivable_timing(receivable_status(ledger_dates(df))))
     extra = ["f_creacion", "f_ultimo_pago", "year", "month", "day"] if keep_raw else []
     return df.select(*ROW_COLUMNS, *extra)
+
+
+# Reference SQL of the row-level queries, over the delivered tables.
+LEDGER_DATES_SQL = sqltext.query(
+    "SELECT source_row_id AS id_cxc, fc AS fecha_creacion, fp AS fecha_ultimo_pago, fk AS fecha_corte FROM e")
+
+RECEIVABLE_STATUS_SQL = sqltext.query(
+    "SELECT source_row_id AS id_cxc, st AS estado_pago, lbl AS pagado_total, anypay AS con_algun_pago, "
+    "rate AS tasa_recuperacion FROM e")
+
+RECEIVABLE_TIMING_SQL = sqltext.query(
+    "SELECT source_row_id AS id_cxc, dpay AS dias_creacion_a_pago, age AS antiguedad_dias, "
+    "strftime(fc, '%Y-%m') AS periodo_creacion, year(fc) AS anio_creacion, month(fc) AS mes_creacion, "
+    "dayofweek(fc) AS dia_semana_creacion FROM e")
+
+RECEIVABLE_BANDS_SQL = sqltext.query(
+    f"SELECT source_row_id AS id_cxc, {sqltext.amount_band()} AS rango_monto, "
+    f"{sqltext.age_band('age')} AS rango_antiguedad, "
+    f"CASE WHEN dpay IS NULL THEN 'SIN PAGO' ELSE {sqltext.age_band('dpay')} END AS velocidad_pago FROM e")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recaudo.operators.ranking import running_totals
+from recaudo.operators.ranking import quantile_bucket, running_totals
 
 
 def _per_score(scored: DataFrame, score: str, label: str) -> DataFrame:
@@ -22,7 +22,10 @@ def _per_score(scored: DataFrame, score: str, label: str) -> DataFrame:
 
 def _cumulative(scored: DataFrame, score: str, label: str) -> DataFrame:
     """Per distinct score: class counts, and counts at or above it."""
+    spark = scored.sparkSession
     per = _per_score(scored, score, label)
+    buckets = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    per = quantile_bucket(per, "s", buckets, descending=True)
     return running_totals(per, [F.desc("s")], [], ["pos", "neg"])
 
 

@@ -1,53 +1,78 @@
 """Running totals in a global order, without a single-task window.
 
 A window ordered over the whole frame (no partition key) runs in one task.
-``running_totals`` instead range-partitions the rows on the order key, takes
-running sums inside each range with an ordinary partitioned window, sums each
-range into a table with one row per range (bounded by the number of ranges),
-turns that into offsets with a window over those few rows, and adds the offset
-of each row's range through a broadcast join of that bounded table.
+``running_totals`` instead needs a bucket column that never decreases along
+the order (for example the top bits of a uniform hash, or the index of a
+quantile range of a score).  It takes running sums inside each bucket with an
+ordinary partitioned window, sums each bucket into a table with one row per
+bucket (bounded by the number of buckets), turns that into offsets with a
+window over those few rows, and adds each row's offset through a broadcast
+join of that bounded table.  Every step is deterministic, so recomputing a
+lost partition gives the same answer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+HASH_BUCKET_BITS = 10
+
+
+def hash_bucket(h: Column, bits: int = HASH_BUCKET_BITS) -> Column:
+    """Top ``bits`` bits of a signed 64-bit hash: monotone in the hash, and
+    balanced because the hash is uniform."""
+    return F.shiftright(h, 64 - bits)
+
+
+def quantile_bucket(df: DataFrame, col: str, buckets: int, descending: bool = False,
+                    rel_error: float = 1e-3) -> DataFrame:
+    """Adds ``_bucket``: the index of the approximate-quantile range of ``col``
+    (negated when ``descending``), so it never decreases along the order.
+    Only the ``buckets - 1`` edges reach the driver."""
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = sorted(set(e for e in df.approxQuantile(col, probs, rel_error) if e is not None)) if probs else []
+    splits = [float("-inf"), *edges, float("inf")]
+    b = Bucketizer(splits=splits, inputCol="_bq_in", outputCol="_bq_out", handleInvalid="keep")
+    out = b.transform(df.withColumn("_bq_in", F.col(col).cast("double")))
+    idx = F.col("_bq_out").cast("int")
+    return out.withColumn("_bucket", -idx if descending else idx).drop("_bq_in", "_bq_out")
+
 
 def running_totals(df: DataFrame, order: Sequence[Column], partition: Sequence[str],
-                   values: Sequence[str], ranges: int | None = None,
+                   values: Sequence[str], bucket: Column | None = None,
                    suffix: str = "_cum") -> DataFrame:
     """Adds ``<value><suffix>``: the sum of ``value`` over all rows of the same
     ``partition`` group that come at or before the row in ``order``.
 
-    ``order`` must be a total order within a group (add a unique tie-break).
-    ``partition`` lists low-cardinality grouping columns (for example a class
-    label); the ranges split each group further, so a group is never one task.
+    ``order`` must be a total order within a group (add a unique tie-break)
+    and ``bucket`` (default: an existing ``_bucket`` column) must not decrease
+    along it.  ``partition`` lists low-cardinality grouping columns (for
+    example a class label); buckets split each group further, so a group is
+    never one task.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     part = list(partition)
-    ranged = df.repartitionByRange(ranges, *part, *order).withColumn("_range", F.spark_partition_id())
-    inner = (Window.partitionBy(*part, "_range").orderBy(*order)
+    b = df.withColumn("_bucket", bucket) if bucket is not None else df
+    inner = (Window.partitionBy(*part, "_bucket").orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = ranged.withColumns({f"{v}_in": F.sum(v).over(inner) for v in values})
-    totals = ranged.groupBy(*part, "_range").agg(*[F.sum(v).alias(f"{v}_tot") for v in values])
-    before = (Window.partitionBy(*part).orderBy("_range")
+    cum = b.withColumns({f"{v}_in": F.sum(v).over(inner) for v in values})
+    totals = b.groupBy(*part, "_bucket").agg(*[F.sum(v).alias(f"{v}_tot") for v in values])
+    before = (Window.partitionBy(*part).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*part, "_range", *[
+    offsets = totals.select(*part, "_bucket", *[
         F.coalesce(F.sum(f"{v}_tot").over(before), F.lit(0)).alias(f"{v}_off") for v in values])
-    joined = cum.join(F.broadcast(offsets), [*part, "_range"], "inner")
+    joined = cum.join(F.broadcast(offsets), [*part, "_bucket"], "inner")
     out = joined.withColumns({f"{v}{suffix}": F.col(f"{v}_in") + F.col(f"{v}_off") for v in values})
-    return out.drop("_range", *[f"{v}_in" for v in values], *[f"{v}_off" for v in values])
+    return out.drop("_bucket", *[f"{v}_in" for v in values], *[f"{v}_off" for v in values])
 
 
 def rank_within(df: DataFrame, order: Sequence[Column], partition: Sequence[str],
-                ranges: int | None = None, name: str = "rank") -> DataFrame:
+                bucket: Column | None = None, name: str = "rank") -> DataFrame:
     """Adds a 0-based row number in ``order`` within each ``partition`` group."""
     out = running_totals(df.withColumn("_one", F.lit(1).cast("long")), order, partition,
-                         ["_one"], ranges=ranges)
+                         ["_one"], bucket=bucket)
     return out.withColumn(name, F.col("_one_cum") - 1).drop("_one", "_one_cum")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from recaudo.functions import bands, status
+from recaudo.functions import bands, sqltext, status
 from recaudo.functions.exact import exact_probability, money_product, round_decimal
 
 
@@ -113,3 +113,100 @@ def labelled_scores(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Scored receivables with the fully-paid label ``y``; unscored rows dropped."""
     return (with_scores(rows, scores).filter(F.col("prob_pago").isNotNull())
             .select(F.col("source_row_id").alias("id_cxc"), "prob_pago", status.paid_label().alias("y")))
+
+
+# Reference SQL of the valuation queries.
+_J = """
+j AS (SELECT e.*, s.prob_pago FROM e LEFT JOIN s ON s.id_cxc = e.source_row_id)"""
+_ESP = sqltext.money_round_even(f"{sqltext.prob('prob_pago')} * CAST(vlr_pendiente_pago AS DECIMAL(18,2))")
+_RIE = sqltext.money_round_even(f"(1 - {sqltext.prob('prob_pago')}) * CAST(vlr_pendiente_pago AS DECIMAL(18,2))")
+_V = _J + f""",
+v AS (SELECT j.*, {_ESP} AS esp, {_RIE} AS rie FROM j)"""
+
+LOAD_PAYMENT_SCORES_SQL = "WITH" + sqltext.SCORES + "\nSELECT id_cxc, prob_pago, modelo, ts_score FROM s"
+
+OPEN_EXPOSURE_SQL = sqltext.query(_V + """
+SELECT count(*) AS n_cxc, sum(vlr_pendiente_pago) AS saldo, sum(esp) AS esperado, sum(rie) AS riesgo,
+       CASE WHEN sum(vlr_pendiente_pago) <> 0 THEN CAST(sum(esp) AS DOUBLE) / CAST(sum(vlr_pendiente_pago) AS DOUBLE)
+       END AS pct_esperado,
+       CASE WHEN sum(vlr_pendiente_pago) <> 0 THEN CAST(sum(rie) AS DOUBLE) / CAST(sum(vlr_pendiente_pago) AS DOUBLE)
+       END AS pct_riesgo
+FROM v WHERE vlr_pendiente_pago > 0""", scores=True)
+
+EXPOSURE_BY_BAND_SQL = sqltext.query(_V + f"""
+SELECT {sqltext.probability_band()} AS banda_probabilidad, count(*) AS n_cxc,
+       {sqltext.money_round_even('sum(vlr_pendiente_pago)', 0)} AS saldo,
+       {sqltext.money_round_even('sum(esp)', 0)} AS esperado
+FROM v WHERE vlr_pendiente_pago > 0 GROUP BY 1 ORDER BY 1""", scores=True)
+
+RISK_KPIS_SQL = sqltext.query(_V + f"""
+SELECT {sqltext.probability_band()} AS banda_probabilidad, count(*) AS n_cxc,
+       sum(vlr_pendiente_pago) AS saldo, sum(esp) AS esperado, sum(rie) AS riesgo,
+       CASE WHEN sum(vlr_pendiente_pago) <> 0 THEN CAST(sum(rie) AS DOUBLE) / CAST(sum(vlr_pendiente_pago) AS DOUBLE)
+       END AS pct_riesgo,
+       CASE WHEN sum(vlr_pendiente_pago) <> 0 THEN
+         CAST(sum({sqltext.prob('prob_pago')} * vlr_pendiente_pago) AS DOUBLE) / CAST(sum(vlr_pendiente_pago) AS DOUBLE)
+       END AS prob_ponderada
+FROM v WHERE prob_pago IS NOT NULL GROUP BY 1 ORDER BY 1""", scores=True)
+
+COLLECTION_PRIORITY_SQL = sqltext.query(_V + """
+SELECT CAST(row_number() OVER (ORDER BY rie DESC, source_row_id) AS INTEGER) AS rango, source_row_id AS id_cxc,
+       num_cta, vlr_pendiente_pago, prob_pago, rie AS valor_en_riesgo
+FROM v WHERE vlr_pendiente_pago > 0 AND prob_pago IS NOT NULL
+ORDER BY rie DESC, source_row_id LIMIT 100""", scores=True)
+
+ACCOUNT_EXPOSURE_SQL = sqltext.query(_V + """
+SELECT num_cta, count(*) AS abiertas, sum(vlr_pendiente_pago) AS saldo, sum(esp) AS esperado, sum(rie) AS riesgo,
+       min(prob_pago) AS prob_min, count_if(prob_pago IS NULL) AS sin_score
+FROM v WHERE num_cta IS NOT NULL AND vlr_pendiente_pago > 0 GROUP BY num_cta ORDER BY num_cta""", scores=True)
+
+CHECK_ALL_SCORED_SQL = sqltext.query(_J + """
+SELECT count(*) AS total, count_if(prob_pago IS NULL) AS sin_score FROM j""", scores=True)
+
+_LAB = _J + """,
+lab AS (SELECT prob_pago AS p, lbl AS y FROM j WHERE prob_pago IS NOT NULL),
+ps AS (SELECT p, sum(y) AS pos, count(*) - sum(y) AS neg FROM lab GROUP BY p),
+c AS (SELECT p, pos, neg,
+             sum(pos) OVER (ORDER BY p DESC ROWS UNBOUNDED PRECEDING) AS poscum,
+             sum(neg) OVER (ORDER BY p DESC ROWS UNBOUNDED PRECEDING) AS negcum FROM ps),
+t AS (SELECT CAST(sum(pos) AS HUGEINT) AS pp, CAST(sum(neg) AS HUGEINT) AS nn,
+             CAST(sum(CAST(pos AS HUGEINT) * (neg - 2 * negcum)) AS HUGEINT) AS a FROM c),
+auc AS (SELECT pp + nn AS n, pp AS positivos,
+               CASE WHEN pp > 0 AND nn > 0 THEN CAST(2 * nn * pp + a AS DOUBLE) / (2.0 * pp * nn) END AS auc FROM t),
+cm AS (SELECT count_if(y = 0 AND p < 0.5) AS tn, count_if(y = 0 AND p >= 0.5) AS fp,
+              count_if(y = 1 AND p < 0.5) AS fn, count_if(y = 1 AND p >= 0.5) AS tp,
+              avg((p - y) * (p - y)) AS brier FROM lab)"""
+
+CONFUSION_COUNTS_SQL = sqltext.query(_LAB + "\nSELECT tn, fp, fn, tp FROM cm", scores=True)
+
+ROC_AUC_SQL = sqltext.query(_LAB + "\nSELECT CAST(n AS BIGINT) AS n, CAST(positivos AS BIGINT) AS positivos, auc FROM auc",
+                            scores=True)
+
+SCORE_METRICS_SQL = sqltext.query(_LAB + """
+SELECT auc AS auc_roc,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1,
+       CASE WHEN tp + tn + fp + fn > 0 THEN (tp + tn) / (tp + tn + fp + fn) ELSE 0.0 END AS accuracy,
+       coalesce(brier, 0.0) AS brier
+FROM auc, cm""", scores=True)
+
+ROC_CURVE_SQL = sqltext.query(_LAB + """,
+tt AS (SELECT sum(pos) AS pp, sum(neg) AS nn FROM c)
+SELECT * FROM (
+  SELECT CAST(NULL AS DOUBLE) AS umbral, 0.0 AS fpr, 0.0 AS tpr
+  UNION ALL
+  SELECT p, CASE WHEN nn > 0 THEN negcum / nn END, CASE WHEN pp > 0 THEN poscum / pp END FROM c, tt)
+ORDER BY umbral DESC NULLS FIRST""", scores=True)
+
+SCORE_DENSITY_SQL = sqltext.query(_J + """,
+lab AS (SELECT prob_pago AS p, lbl AS clase FROM j WHERE prob_pago IS NOT NULL),
+rg AS (SELECT clase, min(p) AS lo, max(p) AS hi, count(*) AS m FROM lab GROUP BY clase),
+c AS (SELECT lab.clase, CASE WHEN hi = lo THEN 1
+             ELSE least(40, CAST(floor((p - lo) / ((hi - lo) / 40.0)) AS INTEGER) + 1) END AS bin, count(*) AS n
+      FROM lab JOIN rg USING (clase) GROUP BY 1, 2),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 41))
+SELECT CAST(rg.clase AS INTEGER) AS clase, bins.bin, lo + (bins.bin - 1) * ((hi - lo) / 40.0) AS desde,
+       lo + bins.bin * ((hi - lo) / 40.0) AS hasta, coalesce(n, 0) AS n,
+       CASE WHEN hi > lo THEN coalesce(n, 0) / (m * ((hi - lo) / 40.0)) END AS densidad
+FROM rg CROSS JOIN bins LEFT JOIN c ON c.clase = rg.clase AND c.bin = bins.bin ORDER BY 1, 2""", scores=True)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from recaudo.functions import bands, dates, status
+from recaudo.functions import bands, dates, sqltext, status
 from recaudo.functions.exact import round_ratio
 
 
@@ -255,3 +255,107 @@ def status_by_snapshot(rows: DataFrame) -> DataFrame:
             .select("fecha_corte", "estado_pago", "n_cxc", "vlr_original", "vlr_pendiente",
                     _pct(F.col("n_cxc"), F.col("_total")).alias("pct_cxc"))
             .orderBy(F.asc_nulls_last("fecha_corte"), "estado_pago"))
+
+
+# Reference SQL of the summaries.
+_M = sqltext.measures()
+_BAND = sqltext.amount_band()
+_DAYS = "CASE WHEN vlr_pagado > 0 THEN dpay END"
+
+RECOVERY_BY_TRANSACTION_SQL = sqltext.query(f"""
+SELECT cod_trn, descri_cod_trn AS tipo_transaccion, {_M},
+       {sqltext.ratio('sum(vlr_original)', 'count(vlr_original)', 2)} AS ticket_promedio,
+       {sqltext.ratio(f'sum({_DAYS})', f'count({_DAYS})', 1)} AS dias_promedio_pago
+FROM e GROUP BY cod_trn, descri_cod_trn
+ORDER BY vlr_original DESC NULLS LAST, cod_trn NULLS LAST, tipo_transaccion NULLS LAST""")
+
+RECOVERY_BY_PRODUCT_SQL = sqltext.query(f"""
+SELECT cod_apli_prod, descri_cod_apli_prod AS producto, {_M},
+       {sqltext.ratio('sum(vlr_original)', 'count(vlr_original)', 2)} AS ticket_promedio
+FROM e GROUP BY cod_apli_prod, descri_cod_apli_prod
+ORDER BY vlr_original DESC NULLS LAST, cod_apli_prod NULLS LAST, producto NULLS LAST""")
+
+RECOVERY_BY_AMOUNT_BAND_SQL = sqltext.query(f"""
+SELECT {_BAND} AS rango_monto, {_M} FROM e GROUP BY 1 ORDER BY 1""")
+
+RECOVERY_BY_PERIOD_SQL = sqltext.query(f"""
+SELECT strftime(fc, '%Y-%m') AS periodo_creacion, {_M} FROM e GROUP BY 1 ORDER BY 1 NULLS LAST""")
+
+STATUS_DISTRIBUTION_SQL = sqltext.query(f"""
+SELECT st AS estado_pago, count(*) AS n_cxc,
+       {sqltext.ratio('count(*)', '(SELECT count(*) FROM e)', 2, 100)} AS pct_cxc,
+       sum(vlr_original) AS vlr_original, sum(vlr_pagado) AS vlr_pagado,
+       sum(vlr_pendiente_pago) AS vlr_pendiente
+FROM e GROUP BY st ORDER BY n_cxc DESC, estado_pago""")
+
+STATUS_TOTALS_SQL = sqltext.query("""
+dom AS (SELECT * FROM (VALUES (1, 'PAGADO'), (2, 'PARCIAL'), (3, 'PENDIENTE')) t(orden, estado_pago)),
+g AS (SELECT st, count(*) AS n, sum(vlr_original) AS v FROM e GROUP BY st)
+SELECT CAST(orden AS INTEGER) AS orden, estado_pago, n AS n_cxc, v AS vlr_original
+FROM dom LEFT JOIN g ON g.st = dom.estado_pago ORDER BY orden""")
+
+AMOUNT_BAND_RATES_SQL = sqltext.query(f"""
+SELECT {_BAND} AS rango_monto, avg(lbl) * 100 AS pct_pagadas,
+       {sqltext.pct('sum(vlr_pagado)', 'sum(vlr_original)')} AS pct_valor
+FROM e GROUP BY 1 ORDER BY 1""")
+
+COHORT_RECOVERY_SQL = sqltext.query(f"""
+SELECT strftime(fc, '%Y-%m') AS periodo_creacion, count(*) AS n_cxc, sum(vlr_original) AS vlr,
+       sum(vlr_pagado) AS pagado, {sqltext.pct('sum(vlr_pagado)', 'sum(vlr_original)')} AS pct_recuperado
+FROM e WHERE fc IS NOT NULL GROUP BY 1 ORDER BY 1""")
+
+PAID_RATE_BY_AGE_SQL = sqltext.query(f"""
+SELECT {sqltext.age_band('age')} AS rango_antiguedad, avg(lbl) * 100 AS pct_pagadas
+FROM e GROUP BY 1 ORDER BY 1""")
+
+LABEL_BASE_RATE_SQL = sqltext.query("SELECT count(*) AS n, avg(lbl) AS tasa_pagadas FROM e")
+
+TOP_OUTSTANDING_TYPES_SQL = sqltext.query("""
+g AS (SELECT descri_cod_trn AS t, coalesce(sum(vlr_pendiente_pago), 0) AS p, avg(lbl) AS pp
+      FROM e WHERE descri_cod_trn IS NOT NULL GROUP BY 1),
+top AS (SELECT * FROM g ORDER BY p DESC, t ASC LIMIT 10)
+SELECT t AS tipo_transaccion, p AS pendiente, pp AS pct_pagadas FROM top ORDER BY p ASC, t DESC""")
+
+PORTFOLIO_KPIS_SQL = sqltext.query(f"""
+SELECT count(*) AS n_cxc, sum(vlr_original) AS vlr_original, sum(vlr_pagado) AS vlr_pagado,
+       sum(vlr_pendiente_pago) AS vlr_pendiente,
+       {sqltext.pct('sum(vlr_pagado)', 'sum(vlr_original)')} AS pct_recuperado,
+       avg(lbl) * 100 AS pct_pagadas, avg(CAST(vlr_original AS DOUBLE)) AS ticket_promedio,
+       avg(CAST({_DAYS} AS DOUBLE)) AS dias_promedio_pago
+FROM e""")
+
+_KEYS = sqltext.amount_band(labels=["bajo", "medio", "alto", "muy_alto"])
+PRODUCT_AMOUNT_MATRIX_SQL = sqltext.query(f"""
+k AS (SELECT descri_cod_apli_prod AS producto, {_KEYS} AS b, lbl FROM e)
+SELECT producto,
+       avg(CASE WHEN b = 'bajo' THEN lbl END) * 100 AS bajo,
+       avg(CASE WHEN b = 'medio' THEN lbl END) * 100 AS medio,
+       avg(CASE WHEN b = 'alto' THEN lbl END) * 100 AS alto,
+       avg(CASE WHEN b = 'muy_alto' THEN lbl END) * 100 AS muy_alto
+FROM k GROUP BY producto ORDER BY producto NULLS LAST""")
+
+ACCOUNT_SEGMENTS_SQL = sqltext.query("""
+a AS (SELECT num_cta, sum(lbl) AS p, count(*) AS n FROM e WHERE num_cta IS NOT NULL GROUP BY num_cta),
+g AS (SELECT CASE WHEN p = n THEN 'todo' WHEN p / n <= 0.1 THEN 'casi_nada' ELSE 'mixto' END AS segmento,
+             count(*) AS c FROM a GROUP BY 1),
+dom AS (SELECT * FROM (VALUES (0, 'todo'), (1, 'casi_nada'), (2, 'mixto')) t(o, segmento))
+SELECT dom.segmento, coalesce(c, 0) AS cuentas,
+       CAST(coalesce(c, 0) AS DOUBLE) * 100.0 / CAST((SELECT count(*) FROM a) AS DOUBLE) AS pct_cuentas
+FROM dom LEFT JOIN g USING (segmento) ORDER BY o""")
+
+TRANSACTION_SPREAD_SQL = sqltext.query(f"""
+g AS (SELECT count(*) AS n, {sqltext.ratio('sum(lbl)', 'count(*)', 2, 100)} AS pct
+      FROM e GROUP BY cod_trn, descri_cod_trn)
+SELECT count(*) AS tipos, min(pct) AS pct_min, max(pct) AS pct_max FROM g WHERE n > 100""")
+
+PARTIAL_RECOVERY_SQL = sqltext.query(f"""
+SELECT count(*) AS n_cxc, sum(vlr_original) AS vlr_original, sum(vlr_pagado) AS vlr_pagado,
+       sum(vlr_pendiente_pago) AS vlr_pendiente,
+       {sqltext.pct('sum(vlr_pagado)', 'sum(vlr_original)')} AS pct_recuperado
+FROM e WHERE st = 'PARCIAL'""")
+
+STATUS_BY_SNAPSHOT_SQL = sqltext.query("""
+SELECT fk AS fecha_corte, st AS estado_pago, count(*) AS n_cxc, sum(vlr_original) AS vlr_original,
+       sum(vlr_pendiente_pago) AS vlr_pendiente,
+       CAST(count(*) AS DOUBLE) * 100.0 / CAST(sum(count(*)) OVER (PARTITION BY fk) AS DOUBLE) AS pct_cxc
+FROM e GROUP BY fk, st ORDER BY fecha_corte NULLS LAST, estado_pago""")
