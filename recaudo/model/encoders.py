@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from recaudo.functions import sqltext
+
 
 def sql_string(value: str) -> str:
     """A Spark SQL string literal."""
@@ -57,12 +59,14 @@ def fit_scaler(df: DataFrame, cols: list[str], suffix: str = "__z") -> SQLTransf
 
 
 def one_hot_categories(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(variable, categoria, indice, n): seen categories in code-point order, NULL last."""
-    parts = [df.groupBy(F.col(c).alias("categoria")).agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("variable", F.lit(c)) for c in cols]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """(variable, categoria, indice, n): seen categories in code-point order, NULL last.
+
+    One pass: every row becomes one (variable, value) pair per column, and a
+    single aggregation counts them.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("categoria"))
+                                for c in cols])).alias("p")
+    out = df.select(pairs).select("p.*").groupBy("variable", "categoria").agg(F.count(F.lit(1)).alias("n"))
     # One window per variable over its (few) categories.
     w = Window.partitionBy("variable").orderBy(F.col("categoria").asc_nulls_last())
     return out.select("variable", "categoria", (F.row_number().over(w) - 1).cast("int").alias("indice"), "n")
@@ -165,3 +169,36 @@ def fit_target_encoder(df: DataFrame, col: str, label: str, output: str) -> Targ
     entries = [[r[col], r["codificacion"]] for r in stats.select(col, "codificacion").collect()]
     return TargetEncoderModel(inputCol=col, outputCol=output, table=json.dumps(entries),
                               default=float(mu if mu is not None else 0.0))
+
+
+def _standardize_sql() -> str:
+    from recaudo.model.features import FEATURES_CTE, NUMERIC
+    parts = [f"SELECT '{v}' AS variable, count({v}) AS n, avg(CAST({v} AS DOUBLE)) AS media, "
+             f"stddev_pop(CAST({v} AS DOUBLE)) AS desviacion FROM f" for v in NUMERIC]
+    return sqltext.query(FEATURES_CTE + "\n" + "\nUNION ALL\n".join(parts))
+
+
+def _one_hot_sql() -> str:
+    from recaudo.model.features import CATEGORICAL, FEATURES_CTE
+    parts = [f"SELECT '{v}' AS variable, {v} AS categoria, count(*) AS n FROM f GROUP BY {v}" for v in CATEGORICAL]
+    return sqltext.query(FEATURES_CTE + ",\nu AS (" + "\nUNION ALL\n".join(parts) + ")\n"
+                         "SELECT variable, categoria, CAST(row_number() OVER (PARTITION BY variable "
+                         "ORDER BY categoria NULLS LAST) - 1 AS INTEGER) AS indice, n FROM u")
+
+
+def _target_encode_sql() -> str:
+    from recaudo.model.features import FEATURES_CTE
+    return sqltext.query(FEATURES_CTE + """,
+g AS (SELECT avg(pagado_total) AS mu, var_pop(pagado_total) AS s2 FROM f),
+c AS (SELECT tipo_transaccion, count(*) AS n, avg(pagado_total) AS media, var_pop(pagado_total) AS v
+      FROM f GROUP BY tipo_transaccion)
+SELECT tipo_transaccion, n, media,
+       CASE WHEN n * s2 + v > 0 THEN ((n * s2) / ((n * s2) + v)) * media + (1 - (n * s2) / ((n * s2) + v)) * mu
+            ELSE mu END AS codificacion
+FROM c, g""")
+
+
+# Reference SQL of the fitted encoders over every receivable.
+STANDARDIZE_SQL = _standardize_sql()
+ONE_HOT_SQL = _one_hot_sql()
+TARGET_ENCODE_SQL = _target_encode_sql()

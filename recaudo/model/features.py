@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recaudo.functions import sqltext
+
 LABEL = "pagado_total"
 NUMERIC = ["vlr_original_log", "antiguedad_dias", "n_cxc_cliente",
            "pct_pagadas_cliente_loo", "tasa_recuperacion_cliente_loo"]
@@ -36,3 +38,24 @@ def prepare_features(wide: DataFrame) -> DataFrame:
         F.col("dia_semana_creacion").cast("string").alias("dia_semana_creacion"),
         HIGH_CARDINALITY,
     )
+
+
+def _features_sql() -> str:
+    return f"""
+a AS (SELECT e.*, count(*) OVER w AS n, sum(q) OVER w AS sq, sum(lbl) OVER w AS sl
+      FROM e WINDOW w AS (PARTITION BY num_cta)),
+f AS (
+  SELECT source_row_id AS id_cxc, lbl AS pagado_total,
+         CASE WHEN vlr_original > -1 THEN ln(1 + CAST(vlr_original AS DOUBLE)) END AS vlr_original_log,
+         age AS antiguedad_dias, n AS n_cxc_cliente,
+         {sqltext.ratio('sl - lbl', 'n - 1', 4)} AS pct_pagadas_cliente_loo,
+         CAST({sqltext.units('sq - q', 'n - 1', 0)} AS DOUBLE) / 10000.0 AS tasa_recuperacion_cliente_loo,
+         descri_cod_apli_prod AS producto, {sqltext.amount_band()} AS rango_monto,
+         CAST(month(fc) AS VARCHAR) AS mes_creacion, CAST(dayofweek(fc) AS VARCHAR) AS dia_semana_creacion,
+         descri_cod_trn AS tipo_transaccion
+  FROM a)"""
+
+
+# Reference SQL: the feature frame over the delivered ledger.
+FEATURES_CTE = _features_sql()
+PREPARE_FEATURES_SQL = sqltext.query(FEATURES_CTE + "\nSELECT * FROM f")

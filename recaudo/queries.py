@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.functions import status
+from recaudo.model import encoders, workflow
+from recaudo.model import features as model_features
+from recaudo.model import split as model_split
 from recaudo.operators import account, derive, evaluate, profile, quality, risk, summaries
+from recaudo.plans import catalog, ledger_stage, model_stage, publish_stage, runner, scoring
+from recaudo.session import checkpoint_root, new_work_dir
 from recaudo.sources import readers
 
 
@@ -271,6 +275,138 @@ def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.score_density(_labelled(spark, data_dir))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           {"DataFrame", "SparkSession", "F", "status", "account", "derive", "evaluate", "profile",
-            "quality", "risk", "summaries", "readers", "annotations"}]
+
+# -- modelling ---------------------------------------------------------------
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features of every receivable (history over all receivables)."""
+    wide = account.account_features(_derived(spark, data_dir), total_rows=_row_count(spark, data_dir))
+    return model_features.prepare_features(wide)
+
+
+def _all_receivables_run(spark: SparkSession, data_dir: str) -> workflow.ModelRun:
+    return workflow.get_run(spark, f"receivables:{data_dir}", lambda: _features(spark, data_dir),
+                            lambda: new_work_dir(spark, "model_all_receivables"))
+
+
+def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir)
+
+
+def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return model_split.assign_split(_features(spark, data_dir), seed).select("id_cxc", "pagado_total", "conjunto")
+
+
+def stratified_folds(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    s = model_split.assign_split(_features(spark, data_dir), seed)
+    return s.filter(F.col("conjunto") == "train").select("id_cxc", "pagado_total", "fold")
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoders.scale_stats(_features(spark, data_dir), model_features.NUMERIC)
+
+
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoders.one_hot_categories(_features(spark, data_dir), model_features.CATEGORICAL)
+
+
+def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encoders.target_stats(_features(spark, data_dir), model_features.HIGH_CARDINALITY,
+                                 model_features.LABEL)
+
+
+def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _all_receivables_run(spark, data_dir).scores("regresion_logistica")
+
+
+def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _all_receivables_run(spark, data_dir).scores("random_forest")
+
+
+def fit_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _all_receivables_run(spark, data_dir).scores("gradient_boosting")
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _all_receivables_run(spark, data_dir).cv_summary()
+
+
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = _all_receivables_run(spark, data_dir).ablation()
+    with_h, without = round(a["auc_con_historial_loo"], 4), round(a["auc_sin_historial_loo"], 4)
+    return spark.createDataFrame([(with_h, without, round(with_h - without, 4))],
+                                 "auc_con_historial_loo double, auc_sin_historial_loo double, ganancia double")
+
+
+# -- stage jobs --------------------------------------------------------------
+
+_STAGES: dict[tuple, object] = {}
+
+
+def _memo(spark: SparkSession, key: tuple, make):
+    k = (spark.sparkContext.applicationId, *key)
+    if k not in _STAGES:
+        _STAGES[k] = make()
+    return _STAGES[k]
+
+
+def _ledger_stage(spark: SparkSession, data_dir: str) -> ledger_stage.LedgerStageOutput:
+    return _memo(spark, ("ledger", data_dir), lambda: ledger_stage.run_ledger_stage(
+        spark, readers.table_path(data_dir, "receivables"), new_work_dir(spark, "ledger_stage")))
+
+
+def _model_stage(spark: SparkSession, data_dir: str) -> model_stage.ModelStageOutput:
+    def make():
+        wide_path = _ledger_stage(spark, data_dir).wide_path
+        return model_stage.run_model_stage(spark, wide_path, new_work_dir(spark, "model_stage"))
+    return _memo(spark, ("model", data_dir), make)
+
+
+def wide_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ledger_stage(spark, data_dir).checks
+
+
+def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    # One persisted input for the five summaries: a reliable checkpoint in the
+    # shared checkpoint folder cuts the dedup lineage.
+    rows = _rows(spark, data_dir).checkpoint(eager=True)
+    return ledger_stage.export_summaries(rows, new_work_dir(spark, "summaries"))
+
+
+def payment_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(_model_stage(spark, data_dir).predictions_path)
+
+
+def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.option("header", True).schema(
+        "etapa string, modelo string, metrica string, valor double").csv(_model_stage(spark, data_dir).metrics_path)
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    stage_one = _ledger_stage(spark, data_dir)
+    model_path = _model_stage(spark, data_dir).model_path
+    return scoring.score_ledger(spark, model_path, spark.read.parquet(stage_one.wide_path))
+
+
+def bi_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = publish_stage.run_publish_stage(
+        spark, _wide(spark, data_dir), readers.table_path(data_dir, "payment_scores"),
+        new_work_dir(spark, "publish_stage"), on_unscored="skip")
+    return out.dataset.select("id_cxc", *publish_stage.SCORE_COLUMNS)
+
+
+def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runner.run_all_stages(spark, readers.table_path(data_dir, "receivables"),
+                                 new_work_dir(spark, "all_stages"))
+
+
+def query_views(spark: SparkSession, data_dir: str, name: str = "distribucion_estados") -> DataFrame:
+    views = catalog.register_stage_views(spark, readers.table_path(data_dir, "receivables"),
+                                         _ledger_stage(spark, data_dir).wide_path,
+                                         readers.table_path(data_dir, "payment_scores"))
+    return views.run_named(name)
+
+
+__all__ = sorted(name for name, obj in list(globals().items())
+                 if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == __name__)
