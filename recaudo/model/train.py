@@ -10,6 +10,7 @@ stage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -89,17 +90,24 @@ def fold_auc(model: PipelineModel, rows: DataFrame) -> float | None:
 
 
 def cross_validate(train_rows: DataFrame, settings: ModelSettings, folds: int = 5,
-                   candidates: list[str] | None = None) -> list[tuple[str, int, float]]:
+                   candidates: list[str] | None = None, parallelism: int = 4) -> list[tuple[str, int, float]]:
     """Fold AUCs: each candidate fitted (preprocessing included) on the other
-    folds and scored on the fold.  Returns (modelo, fold, auc) triples."""
-    out = []
-    for name in candidates or CANDIDATES:
-        for k in range(1, folds + 1):
-            fit_rows = train_rows.filter(F.col("fold") != k)
-            test_rows = train_rows.filter(F.col("fold") == k)
-            model = fit_candidate(fit_rows, name, settings, inner_seed=settings.seed * 100 + k)
-            out.append((name, k, fold_auc(model, test_rows)))
-    return out
+    folds and scored on the fold.  Returns (modelo, fold, auc) triples.
+
+    Fits are independent, so up to ``parallelism`` of them are submitted at
+    once from driver threads; Spark's scheduler shares the cluster between
+    their jobs.
+    """
+    def one(task):
+        name, k = task
+        fit_rows = train_rows.filter(F.col("fold") != k)
+        test_rows = train_rows.filter(F.col("fold") == k)
+        model = fit_candidate(fit_rows, name, settings, inner_seed=settings.seed * 100 + k)
+        return (name, k, fold_auc(model, test_rows))
+
+    tasks = [(name, k) for name in (candidates or CANDIDATES) for k in range(1, folds + 1)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(one, tasks))
 
 
 def summarize_cv(spark, results: list[tuple[str, int, float]]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recaudo.operators.ranking import quantile_bucket, running_totals
+from recaudo.session import checkpoint_root
 
 
 def _per_score(scored: DataFrame, score: str, label: str) -> DataFrame:
@@ -21,9 +22,15 @@ def _per_score(scored: DataFrame, score: str, label: str) -> DataFrame:
 
 
 def _cumulative(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """Per distinct score: class counts, and counts at or above it."""
+    """Per distinct score: class counts, and counts at or above it.
+
+    The per-score table is checkpointed to the shared checkpoint folder: it
+    is read three times (quantile edges, bucket totals, running sums), and the
+    scores behind it may come from an expensive model transform.
+    """
     spark = scored.sparkSession
-    per = _per_score(scored, score, label)
+    checkpoint_root(spark)
+    per = _per_score(scored, score, label).checkpoint(eager=True)
     buckets = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     per = quantile_bucket(per, "s", buckets, descending=True)
     return running_totals(per, [F.desc("s")], [], ["pos", "neg"])
