@@ -24,8 +24,22 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_ledger(spark, readers.table_path(data_dir, "receivables"))
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readers.unique_receivables(_ledger(spark, data_dir))
+def _rows(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Each receivable once.  A row filter ``where`` is applied before the
+    dedup shuffle (copies are identical, so filtering first gives the same
+    rows) and is pushed to the Parquet scan."""
+    ledger = _ledger(spark, data_dir)
+    if where is not None:
+        ledger = ledger.filter(where)
+    return readers.unique_receivables(ledger)
+
+
+def _open():
+    return F.col("vlr_pendiente_pago") > 0
+
+
+def _paid_something():
+    return F.col("vlr_pagado") > 0
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +84,7 @@ def receivable_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.open_receivables(_rows(spark, data_dir))
+    return profile.open_receivables(_rows(spark, data_dir, _open()))
 
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +190,7 @@ def transaction_spread(spark: SparkSession, data_dir: str, minimo: int = 100) ->
 
 
 def partial_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.partial_recovery(_rows(spark, data_dir))
+    return summaries.partial_recovery(_rows(spark, data_dir, _paid_something()))
 
 
 def status_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,11 +208,11 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.amount_histogram(_rows(spark, data_dir))
+    return profile.amount_histogram(_rows(spark, data_dir, F.col("vlr_original") > 0))
 
 
 def payment_days_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.payment_days_histogram(_rows(spark, data_dir))
+    return profile.payment_days_histogram(_rows(spark, data_dir, _paid_something()))
 
 
 def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +232,7 @@ def approx_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_payment_days_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.approx_payment_days_quantiles(_rows(spark, data_dir))
+    return profile.approx_payment_days_quantiles(_rows(spark, data_dir, _paid_something()))
 
 
 # -- scores ------------------------------------------------------------------
@@ -228,11 +242,11 @@ def load_payment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.open_exposure(_rows(spark, data_dir), _scores(spark, data_dir))
+    return risk.open_exposure(_rows(spark, data_dir, _open()), _scores(spark, data_dir))
 
 
 def exposure_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.exposure_by_band(_rows(spark, data_dir), _scores(spark, data_dir))
+    return risk.exposure_by_band(_rows(spark, data_dir, _open()), _scores(spark, data_dir))
 
 
 def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,11 +254,11 @@ def risk_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_priority(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    return risk.collection_priority(_rows(spark, data_dir), _scores(spark, data_dir), k)
+    return risk.collection_priority(_rows(spark, data_dir, _open()), _scores(spark, data_dir), k)
 
 
 def account_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    return risk.account_exposure(_rows(spark, data_dir), _scores(spark, data_dir))
+    return risk.account_exposure(_rows(spark, data_dir, _open() & F.col("num_cta").isNotNull()), _scores(spark, data_dir))
 
 
 def check_all_scored(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,14 +40,27 @@ def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return _read(spark, path, LEDGER_SCHEMA, "receivables", fmt)
 
 
+# Text columns of the ledger: part of the dedup key (copies agree on them), so
+# the dedup stays a hash aggregate; ``first`` over a text column would force a
+# sort-based aggregate.
+_TEXT_COLUMNS = ["cod_apli_prod", "descri_cod_apli_prod", "descri_cod_trn"]
+
+
 def unique_receivables(ledger: DataFrame) -> DataFrame:
     """Each ``source_row_id`` once.
 
     Rows sharing a ``source_row_id`` are identical copies, so any one is kept.
-    This is one shuffle on the id; Catalyst prunes it to the columns the
-    caller uses.
+    This is one hash aggregate, i.e. one shuffle on the id; the fixed-width
+    columns are carried with ``first`` so Catalyst prunes the ones the caller
+    does not use, and the three text columns ride along as grouping keys.
     """
-    return ledger.dropDuplicates(["source_row_id"])
+    keys = ["source_row_id", *_TEXT_COLUMNS]
+    rest = [c for c in ledger.columns if c not in keys]
+    # Shuffle on the id alone: the aggregate reuses that partitioning, and the
+    # result stays partitioned by id for joins with scores on ``id_cxc``.
+    by_id = ledger.repartition("source_row_id")
+    deduped = by_id.groupBy(*keys).agg(*[F.first(c).alias(c) for c in rest])
+    return deduped.select(*ledger.columns)
 
 
 def read_receivables(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
