@@ -56,10 +56,10 @@ def unique_receivables(ledger: DataFrame) -> DataFrame:
     """
     keys = ["source_row_id", *_TEXT_COLUMNS]
     rest = [c for c in ledger.columns if c not in keys]
-    # Shuffle on the id alone: the aggregate reuses that partitioning, and the
-    # result stays partitioned by id for joins with scores on ``id_cxc``.
-    by_id = ledger.repartition("source_row_id")
-    deduped = by_id.groupBy(*keys).agg(*[F.first(c).alias(c) for c in rest])
+    # No repartition before the aggregate: map-side partial aggregation
+    # collapses the copies of an id within each input partition, so even an
+    # id delivered an enormous number of times never lands whole in one task.
+    deduped = ledger.groupBy(*keys).agg(*[F.first(c).alias(c) for c in rest])
     return deduped.select(*ledger.columns)
 
 
@@ -78,8 +78,9 @@ def current_scores(scores: DataFrame) -> DataFrame:
 
     The latest ``ts_score`` wins; among rows sharing it the higher
     ``prob_pago`` wins, NULL lowest; identical copies collapse.  Written as a
-    ``max_by`` over a struct so it is a hash aggregate with map-side partial
-    aggregation, not a window sort, and a hot id never lands whole in one task.
+    maximum over a struct, one aggregation instead of a window; its map-side
+    partial aggregation keeps an id with very many deliveries from landing
+    whole in one task.
     """
     best = F.max(F.struct(
         F.col("ts_score"),
