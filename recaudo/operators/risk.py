@@ -59,11 +59,13 @@ def exposure_by_band(rows: DataFrame, scores: DataFrame) -> DataFrame:
                     .alias("esperado")).orderBy("banda_probabilidad")
 
 
-def risk_kpis(rows: DataFrame, scores: DataFrame) -> DataFrame:
-    """Balance, expected, at risk, share at risk and balance-weighted probability per band."""
+def risk_kpis(rows: DataFrame, scores: DataFrame, by_band: bool = True) -> DataFrame:
+    """Balance, expected, at risk, share at risk and balance-weighted
+    probability per probability band (or overall with ``by_band=False``)."""
     v = _valued(rows, scores).filter(F.col("prob_pago").isNotNull())
     b = F.col("vlr_pendiente_pago")
-    g = v.groupBy(bands.probability_band().alias("banda_probabilidad")).agg(
+    band = bands.probability_band() if by_band else F.lit("TOTAL")
+    g = v.groupBy(band.alias("banda_probabilidad")).agg(
         F.count(F.lit(1)).alias("n_cxc"), F.sum(b).alias("saldo"),
         F.sum("valor_esperado_recuperar").alias("esperado"), F.sum("valor_en_riesgo").alias("riesgo"),
         F.sum(exact_probability(F.col("prob_pago")) * b).alias("_pb"))
@@ -210,3 +212,56 @@ SELECT CAST(rg.clase AS INTEGER) AS clase, bins.bin, lo + (bins.bin - 1) * ((hi
        lo + bins.bin * ((hi - lo) / 40.0) AS hasta, coalesce(n, 0) AS n,
        CASE WHEN hi > lo THEN coalesce(n, 0) / (m * ((hi - lo) / 40.0)) END AS densidad
 FROM rg CROSS JOIN bins LEFT JOIN c ON c.clase = rg.clase AND c.bin = bins.bin ORDER BY 1, 2""", scores=True)
+
+
+def score_version_drift(scores: DataFrame) -> DataFrame:
+    """How scores moved between model versions, for ids scored by more than one.
+
+    Per (id, version) the latest delivery counts (then the higher score).  The
+    id's current version is the one delivered last; its previous version is
+    the latest among the others.  One row per (previous, current) pair of
+    versions: ids, mean absolute change, share of ids whose probability band
+    changed, and share whose score went up.  All steps are aggregations keyed
+    by id (map-side partial aggregation), never a window over an id's rows.
+    """
+    best = F.max(F.struct("ts_score", F.col("prob_pago").isNotNull().alias("_has"), "prob_pago"))
+    per_version = scores.groupBy("id_cxc", "modelo").agg(best.alias("_b")).select(
+        "id_cxc", "modelo", F.col("_b.ts_score").alias("ts"), F.col("_b.prob_pago").alias("p"))
+    ranked = F.max(F.struct("ts", "p", "modelo"))
+    current = per_version.groupBy("id_cxc").agg(ranked.alias("_cur"))
+    c = current.select(F.col("id_cxc").alias("_id"), F.col("_cur.modelo").alias("modelo_actual"),
+                       F.col("_cur.p").alias("p_actual"))
+    others = per_version.join(c, per_version["id_cxc"] == c["_id"]).filter(F.col("modelo") != F.col("modelo_actual"))
+    previous = others.groupBy("id_cxc", "modelo_actual", "p_actual").agg(ranked.alias("_prev")).select(
+        "modelo_actual", "p_actual", F.col("_prev.modelo").alias("modelo_anterior"),
+        F.col("_prev.p").alias("p_anterior"))
+    both = previous.filter(F.col("p_actual").isNotNull() & F.col("p_anterior").isNotNull())
+    changed = bands.probability_band(F.col("p_actual")) != bands.probability_band(F.col("p_anterior"))
+    return (both.groupBy("modelo_anterior", "modelo_actual").agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.avg(F.abs(F.col("p_actual") - F.col("p_anterior"))).alias("cambio_medio_abs"),
+        (F.avg(changed.cast("int")) * 100).alias("pct_cambio_banda"),
+        (F.avg((F.col("p_actual") > F.col("p_anterior")).cast("int")) * 100).alias("pct_sube"))
+        .orderBy("modelo_anterior", "modelo_actual"))
+
+
+SCORE_VERSION_DRIFT_SQL = f"""
+WITH pv AS (
+  SELECT id_cxc, modelo, ts_score AS ts, prob_pago AS p FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_cxc, modelo
+      ORDER BY ts_score DESC, prob_pago DESC NULLS LAST) AS rn FROM payment_scores) WHERE rn = 1),
+cur AS (
+  SELECT id_cxc, modelo AS modelo_actual, p AS p_actual FROM (
+    SELECT *, row_number() OVER (PARTITION BY id_cxc ORDER BY ts DESC, p DESC NULLS LAST, modelo DESC) AS rn
+    FROM pv) WHERE rn = 1),
+prev AS (
+  SELECT id_cxc, modelo_actual, p_actual, modelo AS modelo_anterior, p AS p_anterior FROM (
+    SELECT pv.*, cur.modelo_actual, cur.p_actual,
+           row_number() OVER (PARTITION BY pv.id_cxc ORDER BY ts DESC, p DESC NULLS LAST, modelo DESC) AS rn
+    FROM pv JOIN cur USING (id_cxc) WHERE pv.modelo <> cur.modelo_actual) WHERE rn = 1)
+SELECT modelo_anterior, modelo_actual, count(*) AS ids, avg(abs(p_actual - p_anterior)) AS cambio_medio_abs,
+       avg(CASE WHEN {sqltext.probability_band('p_actual')} <> {sqltext.probability_band('p_anterior')}
+                THEN 1 ELSE 0 END) * 100 AS pct_cambio_banda,
+       avg(CASE WHEN p_actual > p_anterior THEN 1 ELSE 0 END) * 100 AS pct_sube
+FROM prev WHERE p_actual IS NOT NULL AND p_anterior IS NOT NULL
+GROUP BY modelo_anterior, modelo_actual ORDER BY modelo_anterior, modelo_actual"""

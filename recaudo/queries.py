@@ -265,6 +265,11 @@ def check_all_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.check_all_scored(_rows(spark, data_dir), _scores(spark, data_dir))
 
 
+def score_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivery = readers.read_score_delivery(spark, readers.table_path(data_dir, "payment_scores"))
+    return risk.score_version_drift(delivery)
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.labelled_scores(_rows(spark, data_dir), _scores(spark, data_dir))
 

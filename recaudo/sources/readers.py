@@ -63,6 +63,19 @@ def unique_receivables(ledger: DataFrame) -> DataFrame:
     return deduped.select(*ledger.columns)
 
 
+def with_row_id(ledger: DataFrame, key: str = "source_row_id", name: str = "id_cxc") -> DataFrame:
+    """Adds the receivable id ``name``.
+
+    A key supplied by the extraction is passed through.  Without one, ids come
+    from ``monotonically_increasing_id``, which is only stable for one
+    evaluation of the plan, so the frame must be written to storage before
+    the ids are joined to anything.
+    """
+    if key in ledger.columns:
+        return ledger.withColumn(name, F.col(key))
+    return ledger.withColumn(name, F.monotonically_increasing_id())
+
+
 def read_receivables(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The ledger with each receivable once."""
     return unique_receivables(read_ledger(spark, path, fmt))

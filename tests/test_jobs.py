@@ -79,3 +79,23 @@ def test_named_and_adhoc_queries(spark, small_dir, scratch):
     assert n == spark.read.parquet(out.wide_path).count()
     with pytest.raises(KeyError):
         views.run_named("no_such_query")
+
+
+def test_runner_and_scoring_stop_on_missing_inputs(spark, scratch):
+    from recaudo.plans import runner, scoring
+    with pytest.raises(readers.MissingInput):
+        runner.run_all_stages(spark, f"{scratch}/no_ledger.parquet", f"{scratch}/run")
+    assert not os.path.exists(f"{scratch}/run/model_stage")
+    with pytest.raises(readers.MissingInput):
+        scoring.load_model(spark, f"{scratch}/no_model")
+
+
+def test_export_summaries_counts_groups(spark, odd_dir, scratch):
+    rows = readers.read_receivables(spark, f"{odd_dir}/receivables.parquet")
+    out = {r["nombre"]: r["filas"] for r in ledger_stage.export_summaries(rows, scratch).collect()}
+    pairs = rows.select("cod_trn", "descri_cod_trn").distinct().count()
+    products = rows.select("cod_apli_prod", "descri_cod_apli_prod").distinct().count()
+    assert out["metricas_por_transaccion"] == pairs
+    assert out["metricas_por_producto"] == products
+    assert out["distribucion_estados"] == 3
+    assert out["metricas_por_rango_monto"] == 4
