@@ -11,9 +11,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def make_valid_date(y: Column, m: Column, d: Column) -> Column:
+    """The date y-m-d, or NULL when it is not a real calendar date.
+
+    Pure integer arithmetic and date functions (no string formatting or
+    parsing), so it stays cheap inside generated code.
+    """
+    ok = y.between(1, 9999) & m.between(1, 12) & (d >= 1)
+    first = F.make_date(F.when(ok, y), F.when(ok, m), F.lit(1))
+    return F.when(ok & (d <= F.dayofmonth(F.last_day(first))), F.date_add(first, d - F.lit(1)))
+
+
 def decode_yyyymmdd(c: Column) -> Column:
-    """Zero-pad an integer to 8 digits and read it as ``yyyyMMdd``; NULL if invalid."""
-    return F.try_to_date(F.format_string("%08d", c), "yyyyMMdd")
+    """An integer read as a zero-padded ``YYYYMMDD`` date; NULL if invalid.
+
+    Values outside 0..99999999 (more than 8 digits, or negative) and
+    impossible dates such as month 00 or 30 February give NULL.
+    """
+    in_range = (c >= 0) & (c <= 99999999)
+    v = F.when(in_range, c)
+    y = F.floor(v / F.lit(10000)).cast("int")
+    m = (F.floor(v / F.lit(100)) % 100).cast("int")
+    d = (v % 100).cast("int")
+    return make_valid_date(y, m, d)
 
 
 def creation_date(amount_paid: Column | None = None) -> Column:
@@ -28,8 +48,7 @@ def last_payment_date() -> Column:
 
 def snapshot_date() -> Column:
     """``fecha_corte`` from year, month and day; NULL if not a real date."""
-    text = F.format_string("%04d-%02d-%02d", F.col("year"), F.col("month"), F.col("day"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+    return make_valid_date(F.col("year"), F.col("month"), F.col("day"))
 
 
 def utc_date(ts: Column) -> Column:

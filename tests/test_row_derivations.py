@@ -114,3 +114,11 @@ def test_loo_equals_brute_force_self_join(spark, odd_dir):
             assert g["tasa_recuperacion_cliente_loo"] is None
         else:
             assert abs(g["tasa_recuperacion_cliente_loo"] - float(r["sr"] or 0) / r["n"]) <= 0.00005 + 1e-12
+
+
+def test_integer_date_edges(spark):
+    from recaudo.functions.dates import decode_yyyymmdd
+    df = spark.createDataFrame([(1020101,), (202510011,), (-5,), (20240229,), (20250229,), (0,), (None,)],
+                               "f int")
+    got = [r[0] for r in df.select(decode_yyyymmdd(F.col("f"))).collect()]
+    assert got == [dt.date(102, 1, 1), None, None, dt.date(2024, 2, 29), None, None, None]
