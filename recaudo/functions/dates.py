@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 def make_valid_date(y: Column, m: Column, d: Column) -> Column:
     """The date y-m-d, or NULL when it is not a real calendar date.
 
-    Pure integer arithmetic and date functions (no string formatting or
-    parsing), so it stays cheap inside generated code.
+    ``try_make_timestamp_ntz`` validates the fields and returns NULL instead
+    of failing; it is a single compact expression, so it stays inside
+    whole-stage generated code (a hand-written validity check nested several
+    times in one query grows past the generated-method size limit).
     """
-    ok = y.between(1, 9999) & m.between(1, 12) & (d >= 1)
-    first = F.make_date(F.when(ok, y), F.when(ok, m), F.lit(1))
-    return F.when(ok & (d <= F.dayofmonth(F.last_day(first))), F.date_add(first, d - F.lit(1)))
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(y, m, d, zero, zero, zero).cast("date")
 
 
 def decode_yyyymmdd(c: Column) -> Column:
@@ -28,8 +29,7 @@ def decode_yyyymmdd(c: Column) -> Column:
     Values outside 0..99999999 (more than 8 digits, or negative) and
     impossible dates such as month 00 or 30 February give NULL.
     """
-    in_range = (c >= 0) & (c <= 99999999)
-    v = F.when(in_range, c)
+    v = F.when((c >= 0) & (c <= 99999999), c)
     y = F.floor(v / F.lit(10000)).cast("int")
     m = (F.floor(v / F.lit(100)) % 100).cast("int")
     d = (v % 100).cast("int")
