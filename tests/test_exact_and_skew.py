@@ -65,3 +65,21 @@ def test_running_totals_and_rank(spark):
                          bucket=-F.floor(F.col("s") * 8).cast("int"))
     ordered = sorted(cum.collect(), key=lambda r: (-r["s"], r["id"]))
     assert [r["one_cum"] for r in ordered] == list(range(1, len(data) + 1))
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    from recaudo.operators.quantiles import exact_quantiles
+    rng = random.Random(11)
+    a = [rng.choice([1.0, 2.0, 2.0, 5.5, 9.0]) for _ in range(501)]
+    b = [rng.gauss(0, 1) if i % 7 else None for i in range(300)]
+    rows = [(a[i] if i < len(a) else None, b[i] if i < len(b) else None) for i in range(max(len(a), len(b)))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = {(r["variable"], r["q"]): r["value"] for r in exact_quantiles(df, ["a", "b"], [0.0, 0.25, 0.5, 0.9, 1.0]).collect()}
+    for name, values in [("a", a), ("b", [v for v in b if v is not None])]:
+        s = sorted(values)
+        for q in [0.0, 0.25, 0.5, 0.9, 1.0]:
+            h = q * (len(s) - 1)
+            lo = int(h)
+            hi = min(lo + 1, len(s) - 1)
+            want = s[lo] + (h - lo) * (s[hi] - s[lo])
+            assert abs(got[(name, q)] - want) < 1e-12, (name, q)
