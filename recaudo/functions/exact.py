@@ -25,13 +25,8 @@ def _idiv(a: Column, b: Column) -> Column:
     return ((a - a % b) / b).cast(_INT)
 
 
-def rounded_units(num: Column, den: Column, places: int, half_even: bool = False,
-                  factor: int = 1) -> Column:
-    """``round(factor * num / den, places) * 10^places`` as an exact integer decimal.
-
-    Halves go away from zero (SQL ROUND) unless ``half_even``.  NULL when
-    either input is NULL or ``den`` is 0.
-    """
+def _slow_units(num: Column, den: Column, places: int, half_even: bool, factor: int) -> Column:
+    """Exact rounding on DECIMAL(38,0) values; correct at any magnitude."""
     a = _as_int(num) * F.lit(factor * 10 ** places).cast(_INT)
     b = _as_int(den)
     abs_a, abs_b = F.abs(a), F.abs(b)
@@ -46,8 +41,57 @@ def rounded_units(num: Column, den: Column, places: int, half_even: bool = False
     else:
         mag = _idiv(abs_a * F.lit(2) + safe_b, safe_b * F.lit(2))
     negative = (a < 0) != (b < 0)
-    signed = F.when(negative, -mag).otherwise(mag).cast(_INT)
-    return F.when(b.isNull() | (b == 0) | a.isNull(), F.lit(None).cast(_INT)).otherwise(signed)
+    return F.when(negative, -mag).otherwise(mag).cast(_INT)
+
+
+def _long_div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
+
+
+def _fast_units(num: Column, den: Column, places: int, half_even: bool, factor: int) -> Column:
+    """The same rounding on 64-bit integers.
+
+    A value with at most ``SCALE`` decimals and magnitude below 2e11 becomes
+    an exact integer of 1e-4 units through a double (the double's relative
+    error is far below half a unit there), and the products below stay under
+    2^63 by the caller's magnitude guard.
+    """
+    scale = float(10 ** SCALE)
+    mult = factor * 10 ** places
+    a = F.round(num.cast("double") * F.lit(scale)).cast("long")
+    b = F.round(den.cast("double") * F.lit(scale)).cast("long")
+    abs_a, abs_b = F.abs(a) * F.lit(mult), F.abs(b)
+    if half_even:
+        q = _long_div(abs_a, abs_b)
+        r2 = (abs_a - q * abs_b) * F.lit(2)
+        bump = (F.when(r2 > abs_b, F.lit(1))
+                .when((r2 == abs_b) & (q % F.lit(2) == F.lit(1)), F.lit(1))
+                .otherwise(F.lit(0)))
+        mag = q + bump
+    else:
+        mag = _long_div(abs_a * F.lit(2) + abs_b, abs_b * F.lit(2))
+    negative = (a < 0) != (b < 0)
+    return F.when(negative, -mag).otherwise(mag)
+
+
+def rounded_units(num: Column, den: Column, places: int, half_even: bool = False,
+                  factor: int = 1) -> Column:
+    """``round(factor * num / den, places) * 10^places`` as an exact 64-bit integer.
+
+    Halves go away from zero (SQL ROUND) unless ``half_even``.  NULL when
+    either input is NULL or ``den`` is 0.  Row-sized values take a 64-bit
+    integer path; only very large ones (group sums beyond tens of billions)
+    fall back to DECIMAL(38,0) arithmetic, which Spark evaluates with
+    ``BigDecimal``.
+    """
+    mult = factor * 10 ** places
+    num_limit = min(2.0e11, 4.0e14 / mult)
+    nd, dd = num.cast("double"), den.cast("double")
+    fast_ok = (F.abs(nd) < F.lit(num_limit)) & (F.abs(dd) < F.lit(2.0e11))
+    invalid = num.isNull() | den.isNull() | (den == 0)
+    result = F.when(fast_ok, _fast_units(num, den, places, half_even, factor)) \
+        .otherwise(_slow_units(num, den, places, half_even, factor).cast("long"))
+    return F.when(invalid, F.lit(None).cast("long")).otherwise(result)
 
 
 def round_ratio(num: Column, den: Column, places: int, half_even: bool = False,
