@@ -12,6 +12,7 @@ checked again after it is written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,17 +59,24 @@ def as_ledger_columns(staged: DataFrame) -> DataFrame:
         "vlr_pendiente_pago", "f_creacion", "f_ultimo_pago", "year", "month", "day")
 
 
-def export_summaries(rows: DataFrame, out_dir: str) -> DataFrame:
+def export_summaries(rows: DataFrame, out_dir: str, parallelism: int = 5) -> DataFrame:
     """Writes the five recovery summaries as single CSV files; returns
-    (nombre, filas) with the data rows written per file."""
+    (nombre, filas) with the data rows written per file.
+
+    The five are independent jobs over the same input, submitted together so
+    Spark can run them side by side.
+    """
     spark = rows.sparkSession
-    counts = []
-    for name, build in SUMMARY_FILES.items():
-        table = build(rows)
+
+    def one(item):
+        name, build = item
         path = f"{out_dir}/{name}"
-        writers.write_csv(table, path, single_file=True)
+        writers.write_csv(build(rows), path, single_file=True)
         # Read back what was written; a summary has one row per group.
-        counts.append((name, spark.read.option("header", True).csv(path).count()))
+        return name, spark.read.option("header", True).csv(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(one, SUMMARY_FILES.items()))
     return spark.createDataFrame(counts, "nombre string, filas bigint")
 
 
@@ -90,17 +98,21 @@ def run_ledger_stage(spark: SparkSession, ledger_path: str, out_dir: str,
 
     wide = spark.read.parquet(wide_path)
     quality.gate(quality.stored_table_checks(wide), "stored wide table checks")
-    writers.write_csv(wide, f"{out_dir}/exports/wide_table")
 
     raw = as_ledger_columns(staged)
-    export_summaries(raw, f"{out_dir}/exports")
     reports = {
         "portfolio_profile": quality.portfolio_profile(raw),
         "quality_audit": quality.quality_audit(raw),
         "snapshot_counts": quality.snapshot_counts(ledger),
     }
-    for name, table in reports.items():
-        writers.write_csv(table, f"{out_dir}/reports/{name}", single_file=True)
+    # Exports and reports are independent jobs: run them side by side.
+    tasks = [lambda: writers.write_csv(wide, f"{out_dir}/exports/wide_table"),
+             lambda: export_summaries(raw, f"{out_dir}/exports")]
+    tasks += [(lambda n=n, t=t: writers.write_csv(t, f"{out_dir}/reports/{n}", single_file=True))
+              for n, t in reports.items()]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()
 
     g = staged.agg(
         F.count_if(F.array_contains("chequeos_fallidos", "rate_range")).alias("rate_range"),
