@@ -36,7 +36,7 @@ def decode_yyyymmdd(c: Column) -> Column:
     return make_valid_date(y, m, d)
 
 
-def creation_date(amount_paid: Column | None = None) -> Column:
+def creation_date() -> Column:
     """``fecha_creacion`` from ``f_creacion``."""
     return decode_yyyymmdd(F.col("f_creacion"))
 
