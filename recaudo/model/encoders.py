@@ -7,28 +7,27 @@
 * ``fit_target_encoder``: smoothed paid rate per transaction name,
   ``lambda * m + (1 - lambda) * mu`` with ``lambda = n s2 / (n s2 + v)``.
 
-Fitting is one aggregation per encoder over the fitting rows; only the fitted
-parameters (a few numbers per column, one row per category) reach the driver.
-The scaler and one-hot stages are ``SQLTransformer`` statements with the
-fitted literals; the target encoder is a small transformer that joins its
-table, broadcast only when the table is below a checked size.
+Fitting is one aggregation per encoder over the fitting rows.  The scaler and
+one-hot stages are ``SQLTransformer`` statements with the fitted literals (a
+few numbers per column; the one-hot categories are capped and checked); the
+target encoder keeps its per-name table as a DataFrame that is saved with the
+model and joined at transform time, broadcast only below a checked size.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable,
+                             MLWriter)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from recaudo.functions import sqltext
+from recaudo.session import checkpoint_root
 
 
 def sql_string(value: str) -> str:
@@ -133,42 +132,78 @@ def out_of_fold_encoding(df: DataFrame, col: str, label: str, fold: str) -> Data
     return cf.select("_cat", "_fold", enc.cast("double").alias("_te"))
 
 
-class TargetEncoderModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+class TargetEncoderModel(Transformer, MLReadable, MLWritable):
     """Replaces a category with its fitted encoding; unseen categories get the
-    global mean.  The table travels in the stage's saved parameters."""
+    global mean.
+
+    The encoding table stays a DataFrame (one row per category seen in
+    fitting, NULL included): it is checkpointed when fitted, saved as
+    Parquet inside the stage's folder, and joined at transform time (by
+    broadcast when it has at most ``maxBroadcastRows`` rows, otherwise by a
+    shuffle join).  It never passes through the driver, however many
+    distinct names the data carries.
+    """
 
     inputCol = Param(Params._dummy(), "inputCol", "category column", TypeConverters.toString)
     outputCol = Param(Params._dummy(), "outputCol", "encoded column", TypeConverters.toString)
-    table = Param(Params._dummy(), "table", "JSON list of [category, encoding]", TypeConverters.toString)
     default = Param(Params._dummy(), "default", "encoding of unseen categories", TypeConverters.toFloat)
     maxBroadcastRows = Param(Params._dummy(), "maxBroadcastRows",
                              "largest table joined by broadcast", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, inputCol=None, outputCol=None, table=None, default=None, maxBroadcastRows=1_000_000):
+    def __init__(self, inputCol=None, outputCol=None, default=None, maxBroadcastRows=1_000_000):
         super().__init__()
         self._setDefault(maxBroadcastRows=1_000_000)
         self._set(**self._input_kwargs)
+        self.table: DataFrame | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        spark = dataset.sparkSession
         col, out = self.getOrDefault(self.inputCol), self.getOrDefault(self.outputCol)
-        entries = json.loads(self.getOrDefault(self.table))
-        schema = T.StructType([T.StructField("_cat", T.StringType()), T.StructField("_enc", T.DoubleType())])
-        tab = spark.createDataFrame([(c, float(e)) for c, e in entries], schema)
-        if len(entries) <= self.getOrDefault(self.maxBroadcastRows):
+        tab = self.table.select(F.col("_cat"), F.col("_enc"))
+        if tab.count() <= self.getOrDefault(self.maxBroadcastRows):
             tab = F.broadcast(tab)
         joined = dataset.join(tab, F.col(col).eqNullSafe(F.col("_cat")), "left")
         default = float(self.getOrDefault(self.default))
         return joined.withColumn(out, F.coalesce(F.col("_enc"), F.lit(default))).drop("_cat", "_enc")
 
+    def write(self) -> MLWriter:
+        return _TargetEncoderWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _TargetEncoderReader(cls)
+
+
+class _TargetEncoderWriter(MLWriter):
+    def __init__(self, instance: TargetEncoderModel):
+        super().__init__()
+        self.instance = instance
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession)
+        self.instance.table.write.mode("overwrite").parquet(f"{path}/data")
+
+
+class _TargetEncoderReader(MLReader):
+    def __init__(self, cls):
+        super().__init__()
+        self.cls = cls
+
+    def load(self, path: str) -> TargetEncoderModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        instance = self.cls()
+        DefaultParamsReader.getAndSetParams(instance, metadata)
+        instance.table = self.sparkSession.read.parquet(f"{path}/data")
+        return instance
+
 
 def fit_target_encoder(df: DataFrame, col: str, label: str, output: str) -> TargetEncoderModel:
-    stats = target_stats(df, col, label)
+    checkpoint_root(df.sparkSession)
+    table = target_stats(df, col, label).select(F.col(col).alias("_cat"), F.col("codificacion").alias("_enc"))
     mu = df.agg(F.avg(label)).first()[0]
-    entries = [[r[col], r["codificacion"]] for r in stats.select(col, "codificacion").collect()]
-    return TargetEncoderModel(inputCol=col, outputCol=output, table=json.dumps(entries),
-                              default=float(mu if mu is not None else 0.0))
+    model = TargetEncoderModel(inputCol=col, outputCol=output, default=float(mu if mu is not None else 0.0))
+    model.table = table.checkpoint(eager=True)
+    return model
 
 
 def _standardize_sql() -> str:
