@@ -47,6 +47,12 @@ def _oof_join(rows: DataFrame, table: DataFrame, col: str, max_broadcast_rows: i
     return rows.join(t, cond, "left").withColumnRenamed("_te", TE_COLUMN).drop("_cat", "_fold")
 
 
+def heap_mb(spark) -> int:
+    """Maximum heap of the driver JVM in MB (tree learners aggregate node
+    statistics and hold the fitted trees there)."""
+    return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024))
+
+
 def fit_candidate(fit_rows: DataFrame, name: str, settings: ModelSettings, inner_seed: int,
                   spec: FeatureSpec | None = None) -> PipelineModel:
     """Fit preprocessing and one classifier on ``fit_rows``; return the whole pipeline."""
@@ -71,7 +77,11 @@ def fit_candidate(fit_rows: DataFrame, name: str, settings: ModelSettings, inner
         cols.append(VALIDATION_COLUMN)
     train = train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clf = make_classifier(name, n_train, settings, label=LABEL, with_holdback=holdback).fit(train)
+        clf = make_classifier(name, n_train, settings, label=LABEL, with_holdback=holdback)
+        if name == "random_forest":
+            # Node statistics per pass are bounded by a share of the heap.
+            clf = clf.setMaxMemoryInMB(max(128, min(settings.forest_memory_mb, heap_mb(fit_rows.sparkSession) // 8)))
+        clf = clf.fit(train)
     finally:
         train.unpersist()
     return PipelineModel(stages=[scaler, one_hot, target, assembler, clf])
@@ -106,7 +116,9 @@ def cross_validate(train_rows: DataFrame, settings: ModelSettings, folds: int =
         return (name, k, fold_auc(model, test_rows))
 
     tasks = [(name, k) for name in (candidates or CANDIDATES) for k in range(1, folds + 1)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    # Concurrent fits share the driver heap: about one per 4 GB.
+    parallelism = max(1, min(parallelism, heap_mb(train_rows.sparkSession) // 4096))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(one, tasks))
 
 
