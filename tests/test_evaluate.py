@@ -53,3 +53,16 @@ def test_probability_bands(spark):
     df = spark.createDataFrame([(0.1999,), (0.2,), (0.4,), (0.6,), (0.8,), (None,)], "prob_pago double")
     got = [r[0] for r in df.select(probability_band()).collect()]
     assert got == [PROBABILITY_LABELS[i] for i in (0, 1, 2, 3, 4, 4)]
+
+
+def test_overall_risk_measures_add_up_over_bands(spark, small_dir):
+    from recaudo import queries as q
+    from recaudo.operators import risk
+    rows = q._rows(spark, small_dir)
+    scores = q._scores(spark, small_dir)
+    bands = risk.risk_kpis(rows, scores).collect()
+    total = risk.risk_kpis(rows, scores, by_band=False).first()
+    assert total["banda_probabilidad"] == "TOTAL"
+    assert total["n_cxc"] == sum(b["n_cxc"] for b in bands)
+    assert total["saldo"] == sum(b["saldo"] for b in bands)
+    assert total["riesgo"] == sum(b["riesgo"] for b in bands)

@@ -37,3 +37,12 @@ def test_csv_round_trip_keeps_bom_decimals_and_accents(spark, scratch):
     assert "1059582206.50" in text and "COMISIÓN" in text
     back = writers.read_csv_export(spark, path, "id long, name string, amount decimal(18,2)")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_row_id_passes_a_supplied_key_or_generates_unique_ids(spark):
+    from pyspark.sql import functions as F
+    keyed = spark.createDataFrame([(7, "a"), (9, "b")], "source_row_id long, x string")
+    assert [r["id_cxc"] for r in readers.with_row_id(keyed).orderBy("x").collect()] == [7, 9]
+    unkeyed = spark.range(50).select(F.col("id").alias("x")).repartition(4)
+    ids = [r["id_cxc"] for r in readers.with_row_id(unkeyed).collect()]
+    assert len(set(ids)) == 50
