@@ -18,7 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from .frames import other_columns, text_column
 
 BLOCK_BYTES = 4 << 20
 BUCKET_KEYS = 1 << 20
@@ -35,9 +36,8 @@ def text_bytes(docs: DataFrame, text_col: str) -> int:
 def in_blocks(docs: DataFrame, id_col: str, text_col: str, total: int) -> tuple[DataFrame, int]:
     """Columns ``block``, ``id``, ``text`` (binary), ``digest`` (of the text) and ``rest``, all other columns."""
     blocks = max(1, -(-total // BLOCK_BYTES))
-    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    packed = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.unhex(F.md5(text)).alias("digest"), F.struct(*rest).alias("rest"))
+    text = text_column(text_col)
+    packed = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.unhex(F.md5(text)).alias("digest"), other_columns(docs, text_col))
     return packed.select(F.pmod(F.xxhash64("id", "digest"), F.lit(blocks)).alias("block"), "*"), blocks
 
 
@@ -153,15 +153,3 @@ def answered(answers: pa.Table, step: int, keys: np.ndarray, buckets: int) -> np
         n = at[b + 1] - at[b]
         out[at[b] : at[b + 1]] = np.unpackbits(np.frombuffer(flags.as_buffer(), np.uint8), count=n)
     return out
-
-
-def with_rest(blocked: DataFrame, new: str) -> StructType:
-    """The schema of a block function that returns ``rest`` and the ``new`` columns."""
-    return StructType([blocked.schema["rest"], *StructType.fromDDL(new)])
-
-
-def unpacked(result: DataFrame, docs: DataFrame, text_col: str, new: list[str]) -> DataFrame:
-    """The input's other columns again, and the ``new`` ones, which replace any of the same name."""
-    taken = {c.lower() for c in new}
-    old = [F.col("rest").getField(c).alias(c) for c in docs.columns if c != text_col and c.lower() not in taken]
-    return result.select(*old, *new)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from . import exchange as ex
+from .frames import unpacked, with_rest
 from .textarrays import BYTE_VALUES, Run, as_run, binary_array, prefix_sums, repeated, span_hash, whole_windows
 
 #: A perfect difference set: every non-zero residue modulo 133 is the difference of exactly one pair.
@@ -151,5 +152,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     for step, judge in ((samples, ex.elsewhere(5)), (suffixes, ex.elsewhere(8))):
         asked = docs_by.cogroup(answers.groupBy("block")).applyInArrow(step, ex.QUESTION)
         answers = answers.unionByName(ex.ask(asked, judge))
-    out = docs_by.cogroup(answers.groupBy("block")).applyInArrow(cut, ex.with_rest(blocked, "kept binary, n_bytes long, n_removed long, spans array<struct<start:long,size:long>>"))
-    return ex.unpacked(out, docs, text_col, ["kept", "n_bytes", "n_removed", "spans"])
+    out = docs_by.cogroup(answers.groupBy("block")).applyInArrow(cut, with_rest(blocked, "kept binary, n_bytes long, n_removed long, spans array<struct<start:long,size:long>>"))
+    return unpacked(out, docs, text_col, ["kept", "n_bytes", "n_removed", "spans"])

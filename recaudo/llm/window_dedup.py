@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from . import exchange as ex
+from .frames import unpacked, with_rest
 from .suffix_dedup import spans_mask
 from .textarrays import BYTE_VALUES, as_run, binary_array, covered, prefix_sums, repeated, window_hash
 
@@ -119,8 +120,8 @@ def remove_seen(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     for step, judge in ((probe, _indexed_elsewhere), (extend, _earlier)):
         asked = docs_by.cogroup(answers.groupBy("block")).applyInArrow(step, ex.QUESTION)
         answers = answers.unionByName(ex.ask(asked, judge))
-    out = docs_by.cogroup(answers.groupBy("block")).applyInArrow(cut, ex.with_rest(blocked, "kept binary, n_words long, n_removed long"))
-    return ex.unpacked(out.withColumn("kept", out["kept"].cast("string")), docs, text_col, ["kept", "n_words", "n_removed"])
+    out = docs_by.cogroup(answers.groupBy("block")).applyInArrow(cut, with_rest(blocked, "kept binary, n_words long, n_removed long"))
+    return unpacked(out.withColumn("kept", out["kept"].cast("string")), docs, text_col, ["kept", "n_words", "n_removed"])
 
 
 def _result(block: _Block, gone: np.ndarray) -> pa.Table:
