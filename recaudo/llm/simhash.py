@@ -30,6 +30,8 @@ SEED = 42
 #: Distinct fingerprints of one signature that a task compares at once.
 PART = 4096
 SMALL = 24
+#: Distinct fingerprints that a task gives signatures to.
+SPREAD = 20_000
 
 
 def fingerprints(run: Run, text: pa.Array, shingle: int = SHINGLE) -> dict[str, pa.Array]:
@@ -125,7 +127,8 @@ def link_fingerprints(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fp`` within ``most`` (3 at most) bits."""
     if most > 3:
         raise ValueError("two segments with one free bit each find up to 3 bits")
-    signatures = _signatures(prints)
+    tasks = max(1, prints.count() // SPREAD)  # each row becomes 64
+    signatures = _signatures(prints.repartition(tasks, "fp"))
     shared = signatures.groupBy("key").count().where("count > 1")
     parts = F.ceil(F.col("count") / PART)
     own = F.pmod(F.xxhash64("fp"), parts)
@@ -139,7 +142,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, most_bit
     """``id``, ``digest`` (of the text), ``fp`` and ``root``, which near copies share, for every row."""
     small = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text_column(text_col))).alias("digest"), F.col(text_col).alias("text"))
     marked = saved(map_texts(small, "text", "fp long", partial(fingerprints, shingle=shingle), keep_text=False))
-    prints = marked.select("fp").distinct()
+    prints = saved(marked.select("fp").distinct())
     roots = components(link_fingerprints(prints, most_bits))
     return marked.join(roots.select(F.col("node").alias("fp"), "root"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
 

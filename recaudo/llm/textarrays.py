@@ -15,7 +15,7 @@ import pyarrow as pa
 
 #: Odd, and 3 modulo 8, so that differences of its powers keep most low bits.
 BASE = 0x9E3779B97F4A7C13
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
 
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
