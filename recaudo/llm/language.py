@@ -146,7 +146,7 @@ def _label(run: Run, _text: pa.Array, model: Model) -> dict[str, pa.Array]:
     names = pa.array([*model.languages, "und"], pa.string())
     most = np.where(total > 0, letters.argmax(axis=1), len(model.languages))
     turn = np.flatnonzero((np.diff(path, prepend=-1) != 0) | (np.diff(document, prepend=-1) != 0))
-    end = np.append(turn[1:], len(path)) - 1
+    end = np.append(turn[1:], len(path))[: len(turn)] - 1
     base = words.at[document[turn]]
     spans = pa.StructArray.from_arrays([
         pa.array(words.start[turn] - base, pa.int64()), pa.array(words.start[end] + words.size[end] - base, pa.int64()), names.take(pa.array(path[turn], pa.int32())),

@@ -153,9 +153,10 @@ class Lattice:
             rest[own] = total
         self.log = score + rest[self.to] - rest[begin]
         weight = np.exp(self.log)
-        total = np.cumsum(weight)
-        base = np.concatenate([[0], total])[self.first[begin]]
-        self.upto = total - base
+        self.upto = weight  # summed over the edges of a node so far
+        for r in range(1, degree.max(initial=0)):
+            edge = self.first[:-1][degree > r] + r
+            self.upto[edge] += self.upto[edge - 1]
         self.upto[self.first[1:][degree > 0] - 1] = 2.0  # the last edge takes what rounding leaves
         self.is_end = text == END
 
@@ -297,10 +298,11 @@ def sample(vocab: Vocabulary, run: Run, keys: np.ndarray, samples: int) -> tuple
             for i, path in parts.items():
                 draw.edges[draw.first[i] : draw.first[i] + len(path)] = path
         draws.append(draw)
-        total = np.concatenate([[0], np.cumsum(draw.log)])
-        logs[k, alive] = (total[of[1:]] - total[of[:-1]])[alive]
+        # In whole numbers, so that sums don't depend on what else is in the run.
+        total = np.concatenate([[0], np.cumsum(np.round(draw.log * 2.0**32).astype(np.int64))])
+        logs[k, alive] = (total[of[1:]] - total[of[:-1]])[alive] * 2.0**-32
         # The best noisy value of all paths that agree up to a unit and differ in it.
-        before = total[:-1] - total[of[document]]
+        before = (total[:-1] - total[of[document]]) * 2.0**-32
         with np.errstate(divide="ignore"):
             others = np.log(np.maximum(-np.expm1(np.minimum(draw.log, 0)), 0))
         others[draw.log > -1e-12] = -np.inf
