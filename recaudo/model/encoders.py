@@ -7,18 +7,17 @@
 * ``fit_target_encoder``: smoothed paid rate per transaction name,
   ``lambda * m + (1 - lambda) * mu`` with ``lambda = n s2 / (n s2 + v)``.
 
-Fitting is one aggregation per encoder over the fitting rows.  The scaler and
-one-hot stages are ``SQLTransformer`` statements with the fitted literals (a
-few numbers per column; the one-hot categories are capped and checked); the
-target encoder keeps its per-name table as a DataFrame that is saved with the
-model and joined at transform time, broadcast only below a checked size.
+Fitting is one aggregation per encoder over the fitting rows.  The scaler
+is a ``SQLTransformer`` statement with the fitted literals (a few numbers per
+column); categories become sparse vectors; the target encoder keeps its per-name
+table as a DataFrame that is saved with the model and joined at transform time.
 """
 
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import (DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable,
                              MLWriter)
@@ -30,11 +29,6 @@ from recaudo.functions import sqltext
 from recaudo.session import checkpoint_root
 
 
-def sql_string(value: str) -> str:
-    """A Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def scale_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     """(variable, n, media, desviacion) over the fitting rows."""
     aggs = [F.struct(F.lit(c).alias("variable"), F.count(c).alias("n"),
@@ -71,23 +65,20 @@ def one_hot_categories(df: DataFrame, cols: list[str]) -> DataFrame:
     return out.select("variable", "categoria", (F.row_number().over(w) - 1).cast("int").alias("indice"), "n")
 
 
-def fit_one_hot(df: DataFrame, cols: list[str], max_categories: int = 1000) -> tuple[SQLTransformer, list[str]]:
-    rows = one_hot_categories(df, cols).collect()
-    by_var: dict[str, list] = {c: [] for c in cols}
-    for r in rows:
-        by_var[r["variable"]].append((r["indice"], r["categoria"]))
-    exprs, outputs = [], []
-    for c in cols:
-        cats = [cat for _, cat in sorted(by_var[c], key=lambda t: t[0])]
-        if len(cats) > max_categories:
-            raise ValueError(f"{c} has {len(cats)} categories; use a target encoding instead")
-        for i, cat in enumerate(cats):
-            name = f"{c}__{i}"
-            test = f"`{c}` IS NULL" if cat is None else f"`{c}` <=> {sql_string(cat)}"
-            exprs.append(f"CAST(coalesce({test}, false) AS DOUBLE) AS `{name}`")
-            outputs.append(name)
-    stmt = "SELECT *" + (", " + ", ".join(exprs) if exprs else "") + " FROM __THIS__"
-    return SQLTransformer(statement=stmt), outputs
+def fit_one_hot(df: DataFrame, cols: list[str]) -> tuple[PipelineModel, list[str]]:
+    """One sparse indicator vector per column; its size grows with the categories seen.
+
+    NULL is a category of its own, so values carry a mark in front that tells them apart.
+    """
+    marked = ", ".join(f"coalesce(concat('=', CAST(`{c}` AS STRING)), 'null') AS `{c}__text`" for c in cols)
+    texts, places, outputs = ([f"{c}__{x}" for c in cols] for x in ("text", "place", "onehot"))
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {marked} FROM __THIS__"),
+        StringIndexer(inputCols=texts, outputCols=places, stringOrderType="alphabetAsc", handleInvalid="keep"),
+        # The last place is that of values not seen; dropping it leaves them all zeros.
+        OneHotEncoder(inputCols=places, outputCols=outputs, dropLast=True),
+    ]
+    return Pipeline(stages=stages).fit(df), outputs
 
 
 def target_stats(df: DataFrame, col: str, label: str) -> DataFrame:
@@ -113,13 +104,14 @@ def out_of_fold_encoding(df: DataFrame, col: str, label: str, fold: str) -> Data
     of the fitting rows followed by arithmetic on a table of
     categories x folds; "other folds" = totals minus the fold's own.
     """
-    cf = df.groupBy(F.col(col).alias("_cat"), F.col(fold).alias("_fold")).agg(
-        F.count(F.lit(1)).alias("_nk"), F.sum(label).alias("_sk"))
-    by_cat, by_fold, whole = Window.partitionBy("_cat"), Window.partitionBy("_fold"), Window.partitionBy()
-    cf = cf.withColumns({
-        "_n": F.sum("_nk").over(by_cat), "_s": F.sum("_sk").over(by_cat),
-        "_fn": F.sum("_nk").over(by_fold), "_fs": F.sum("_sk").over(by_fold),
-        "_gn": F.sum("_nk").over(whole), "_gs": F.sum("_sk").over(whole)})
+    counts = [F.count(F.lit(1)).alias("_nk"), F.sum(label).alias("_sk")]
+    cf = df.groupBy(F.col(col).alias("_cat"), F.col(fold).alias("_fold")).agg(*counts)
+    by_cat = Window.partitionBy("_cat")
+    cf = cf.withColumns({"_n": F.sum("_nk").over(by_cat), "_s": F.sum("_sk").over(by_cat)})
+    # One row per fold, and one row for all of them.
+    folds = cf.groupBy("_fold").agg(F.sum("_nk").alias("_fn"), F.sum("_sk").alias("_fs"))
+    whole = cf.agg(F.sum("_nk").alias("_gn"), F.sum("_sk").alias("_gs"))
+    cf = cf.join(F.broadcast(folds), "_fold").crossJoin(F.broadcast(whole))
     n_o = F.col("_n") - F.col("_nk")
     s_o = F.col("_s") - F.col("_sk")
     gn_o = F.col("_gn") - F.col("_fn")
@@ -138,30 +130,24 @@ class TargetEncoderModel(Transformer, MLReadable, MLWritable):
 
     The encoding table stays a DataFrame (one row per category seen in
     fitting, NULL included): it is checkpointed when fitted, saved as
-    Parquet inside the stage's folder, and joined at transform time (by
-    broadcast when it has at most ``maxBroadcastRows`` rows, otherwise by a
-    shuffle join).  It never passes through the driver, however many
+    Parquet inside the stage's folder, and joined at transform time, by
+    whichever join suits its size in bytes.  It never passes through the driver, however many
     distinct names the data carries.
     """
 
     inputCol = Param(Params._dummy(), "inputCol", "category column", TypeConverters.toString)
     outputCol = Param(Params._dummy(), "outputCol", "encoded column", TypeConverters.toString)
     default = Param(Params._dummy(), "default", "encoding of unseen categories", TypeConverters.toFloat)
-    maxBroadcastRows = Param(Params._dummy(), "maxBroadcastRows",
-                             "largest table joined by broadcast", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, inputCol=None, outputCol=None, default=None, maxBroadcastRows=1_000_000):
+    def __init__(self, inputCol=None, outputCol=None, default=None):
         super().__init__()
-        self._setDefault(maxBroadcastRows=1_000_000)
         self._set(**self._input_kwargs)
         self.table: DataFrame | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         col, out = self.getOrDefault(self.inputCol), self.getOrDefault(self.outputCol)
         tab = self.table.select(F.col("_cat"), F.col("_enc"))
-        if tab.count() <= self.getOrDefault(self.maxBroadcastRows):
-            tab = F.broadcast(tab)
         joined = dataset.join(tab, F.col(col).eqNullSafe(F.col("_cat")), "left")
         default = float(self.getOrDefault(self.default))
         return joined.withColumn(out, F.coalesce(F.col("_enc"), F.lit(default))).drop("_cat", "_enc")

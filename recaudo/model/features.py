@@ -40,6 +40,12 @@ def prepare_features(wide: DataFrame) -> DataFrame:
     )
 
 
+def row_features(derived: DataFrame) -> DataFrame:
+    """The label and categories alone, which need no account history."""
+    texts = [F.col(c).cast("string").alias(c) for c in CATEGORICAL]
+    return derived.select("id_cxc", F.col(LABEL).cast("int").alias(LABEL), *texts, HIGH_CARDINALITY)
+
+
 def _features_sql() -> str:
     return f"""
 a AS (SELECT e.*, count(*) OVER w AS n, sum(q) OVER w AS sq, sum(lbl) OVER w AS sl

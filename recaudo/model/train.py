@@ -29,6 +29,7 @@ from recaudo.operators import evaluate
 
 TE_COLUMN = "tipo_transaccion__te"
 INNER_FOLD = "_inner_fold"
+ROWS_PER_PARTITION = 5_000
 
 
 @dataclass
@@ -38,13 +39,20 @@ class FeatureSpec:
     high_cardinality: str = HIGH_CARDINALITY
 
 
-def _oof_join(rows: DataFrame, table: DataFrame, col: str, max_broadcast_rows: int = 5_000_000) -> DataFrame:
-    # The table has one row per (category, fold); categories are a bounded
-    # domain (transaction names), checked before broadcasting.
-    n = table.count()
-    t = F.broadcast(table) if n <= max_broadcast_rows else table
+def _oof_join(rows: DataFrame, table: DataFrame, col: str) -> DataFrame:
     cond = F.col(col).eqNullSafe(F.col("_cat")) & (F.col(INNER_FOLD) == F.col("_fold"))
-    return rows.join(t, cond, "left").withColumnRenamed("_te", TE_COLUMN).drop("_cat", "_fold")
+    return rows.join(table, cond, "left").withColumnRenamed("_te", TE_COLUMN).drop("_cat", "_fold")
+
+
+def in_fixed_layout(rows: DataFrame, n_rows: int, columns: list[str]) -> DataFrame:
+    """The rows dealt out by id, in order of id, into partitions whose number depends on the row count only.
+
+    Tree learners draw their samples partition by partition, so this makes a
+    fit repeatable however the rows came; it also keeps small fits from paying
+    for many tiny tasks in each of their thousands of jobs.
+    """
+    parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    return rows.select("id_cxc", *columns).repartition(parts, "id_cxc").sortWithinPartitions("id_cxc").select(*columns)
 
 
 def heap_mb(spark) -> int:
@@ -75,12 +83,9 @@ def fit_candidate(fit_rows: DataFrame, name: str, settings: ModelSettings, inner
         train = train.withColumn(VALIDATION_COLUMN, F.pmod(
             F.xxhash64(F.lit(settings.seed + 7), F.col("id_cxc")), F.lit(1000)) < cut)
         cols.append(VALIDATION_COLUMN)
-    train = train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    train = in_fixed_layout(train, n_train, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clf = make_classifier(name, n_train, settings, label=LABEL, with_holdback=holdback)
-        if name == "random_forest":
-            # Node statistics per pass are bounded by a share of the heap.
-            clf = clf.setMaxMemoryInMB(max(128, min(settings.forest_memory_mb, heap_mb(fit_rows.sparkSession) // 8)))
         clf = clf.fit(train)
     finally:
         train.unpersist()
@@ -100,7 +105,7 @@ def fold_auc(model: PipelineModel, rows: DataFrame) -> float | None:
 
 
 def cross_validate(train_rows: DataFrame, settings: ModelSettings, folds: int = 5,
-                   candidates: list[str] | None = None, parallelism: int = 4) -> list[tuple[str, int, float]]:
+                   candidates: list[str] | None = None, parallelism: int = 8) -> list[tuple[str, int, float]]:
     """Fold AUCs: each candidate fitted (preprocessing included) on the other
     folds and scored on the fold.  Returns (modelo, fold, auc) triples.
 
@@ -116,8 +121,8 @@ def cross_validate(train_rows: DataFrame, settings: ModelSettings, folds: int =
         return (name, k, fold_auc(model, test_rows))
 
     tasks = [(name, k) for name in (candidates or CANDIDATES) for k in range(1, folds + 1)]
-    # Concurrent fits share the driver heap: about one per 4 GB.
-    parallelism = max(1, min(parallelism, heap_mb(train_rows.sparkSession) // 4096))
+    # Concurrent fits share the driver heap: about one per GB.
+    parallelism = max(1, min(parallelism, heap_mb(train_rows.sparkSession) // 1024))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(one, tasks))
 

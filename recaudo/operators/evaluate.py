@@ -59,7 +59,8 @@ def roc_auc(scored: DataFrame, score: str = "prob_pago", label: str = "y") -> Da
     twice = F.lit(2).cast("decimal(38,0)") * F.col("N") * F.col("P") + F.col("_a")
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0),
                  twice.cast("double") / (F.lit(2.0) * F.col("P").cast("double") * F.col("N").cast("double")))
-    return totals.select((F.col("P") + F.col("N")).alias("n"), F.col("P").alias("positivos"),
+    zero = F.lit(0).cast("long")
+    return totals.select(F.coalesce(F.col("P") + F.col("N"), zero).alias("n"), F.coalesce("P", zero).alias("positivos"),
                          auc.alias("auc"))
 
 
@@ -81,7 +82,7 @@ def score_metrics(scored: DataFrame, score: str = "prob_pago", label: str = "y",
     """AUC, precision, recall, F1, accuracy and Brier; 0 on an empty denominator."""
     cm = confusion_counts(scored, score, label, threshold)
     brier = scored.agg(F.avg((F.col(score) - F.col(label)) ** 2).alias("brier"))
-    auc = roc_auc(scored, score, label).select(F.col("auc").alias("auc_roc"))
+    auc = roc_auc(scored, score, label).select(F.coalesce("auc", F.lit(0.0)).alias("auc_roc"))
 
     def ratio(num, den):
         return F.when(den > 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))

@@ -36,6 +36,8 @@ def quantile_bucket(df: DataFrame, col: str, buckets: int, descending: bool = Fa
     Only the ``buckets - 1`` edges reach the driver."""
     probs = [i / buckets for i in range(1, buckets)]
     edges = sorted(set(e for e in df.approxQuantile(col, probs, rel_error) if e is not None)) if probs else []
+    if not edges:  # no value at all: one range
+        return df.withColumn("_bucket", F.lit(0))
     splits = [float("-inf"), *edges, float("inf")]
     b = Bucketizer(splits=splits, inputCol="_bq_in", outputCol="_bq_out", handleInvalid="keep")
     out = b.transform(df.withColumn("_bq_in", F.col(col).cast("double")))

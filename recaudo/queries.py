@@ -16,8 +16,8 @@ from recaudo.model import features as model_features
 from recaudo.model import split as model_split
 from recaudo.operators import account, derive, evaluate, profile, quality, risk, summaries
 from recaudo.plans import catalog, ledger_stage, model_stage, publish_stage, runner, scoring
-from recaudo.session import checkpoint_root, new_work_dir
-from recaudo.sources import readers
+from recaudo.session import checkpoint_root, new_work_dir, stored_table
+from recaudo.sources import readers, writers
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +238,10 @@ def approx_payment_days_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 # -- scores ------------------------------------------------------------------
 
 def load_payment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scores(spark, data_dir)
+    """Store the current score of every receivable, in place of those stored before."""
+    path = stored_table(spark, "current_scores", data_dir)
+    writers.write_table(_scores(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def open_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,8 +306,20 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_features.prepare_features(wide)
 
 
+def _row_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_features.row_features(_derived(spark, data_dir))
+
+
+def _ledger_version(spark: SparkSession, data_dir: str) -> str:
+    """Changes with any file of the ledger, so that results kept in a session never go stale."""
+    files = spark.read.parquet(readers.table_path(data_dir, "receivables")).select("_metadata.*").select(
+        "file_path", "file_size", "file_modification_time").distinct()
+    return str(files.agg(F.count("*"), F.sum(F.xxhash64("file_path", "file_size", "file_modification_time")
+                                             .cast("decimal(38,0)"))).first())
+
+
 def _all_receivables_run(spark: SparkSession, data_dir: str) -> workflow.ModelRun:
-    return workflow.get_run(spark, f"receivables:{data_dir}", lambda: _features(spark, data_dir),
+    return workflow.get_run(spark, f"receivables:{data_dir}:{_ledger_version(spark, data_dir)}", lambda: _features(spark, data_dir),
                             lambda: new_work_dir(spark, "model_all_receivables"))
 
 
@@ -313,11 +328,11 @@ def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    return model_split.assign_split(_features(spark, data_dir), seed).select("id_cxc", "pagado_total", "conjunto")
+    return model_split.assign_split(_row_features(spark, data_dir), seed).select("id_cxc", "pagado_total", "conjunto")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    s = model_split.assign_split(_features(spark, data_dir), seed)
+    s = model_split.assign_split(_row_features(spark, data_dir), seed)
     return s.filter(F.col("conjunto") == "train").select("id_cxc", "pagado_total", "fold")
 
 
@@ -326,11 +341,11 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoders.one_hot_categories(_features(spark, data_dir), model_features.CATEGORICAL)
+    return encoders.one_hot_categories(_row_features(spark, data_dir), model_features.CATEGORICAL)
 
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoders.target_stats(_features(spark, data_dir), model_features.HIGH_CARDINALITY,
+    return encoders.target_stats(_row_features(spark, data_dir), model_features.HIGH_CARDINALITY,
                                  model_features.LABEL)
 
 
@@ -370,15 +385,15 @@ def _memo(spark: SparkSession, key: tuple, make):
 
 
 def _ledger_stage(spark: SparkSession, data_dir: str) -> ledger_stage.LedgerStageOutput:
-    return _memo(spark, ("ledger", data_dir), lambda: ledger_stage.run_ledger_stage(
-        spark, readers.table_path(data_dir, "receivables"), new_work_dir(spark, "ledger_stage")))
+    return _memo(spark, ("ledger", data_dir, _ledger_version(spark, data_dir)), lambda: ledger_stage.run_ledger_stage(
+        spark, readers.table_path(data_dir, "receivables"), stored_table(spark, "ledger_stage", data_dir)))
 
 
 def _model_stage(spark: SparkSession, data_dir: str) -> model_stage.ModelStageOutput:
     def make():
         wide_path = _ledger_stage(spark, data_dir).wide_path
         return model_stage.run_model_stage(spark, wide_path, new_work_dir(spark, "model_stage"))
-    return _memo(spark, ("model", data_dir), make)
+    return _memo(spark, ("model", data_dir, _ledger_version(spark, data_dir)), make)
 
 
 def wide_table_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ session and only filled in when it is missing.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,3 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/recaudo/{name}/{uuid.uuid4().hex}"
+
+
+def stored_table(spark: SparkSession, name: str, source: str) -> str:
+    """The fixed place of the table ``name`` made from ``source``, which each run replaces."""
+    return f"{checkpoint_root(spark)}/recaudo/tables/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"

@@ -66,3 +66,14 @@ def test_overall_risk_measures_add_up_over_bands(spark, small_dir):
     assert total["n_cxc"] == sum(b["n_cxc"] for b in bands)
     assert total["saldo"] == sum(b["saldo"] for b in bands)
     assert total["riesgo"] == sum(b["riesgo"] for b in bands)
+
+
+def test_no_scored_row_and_one_class(spark):
+    none = spark.createDataFrame([], "prob_pago double, y int")
+    paid = spark.createDataFrame([(0.9, 1), (0.4, 1)], "prob_pago double, y int")
+    assert tuple(evaluate.roc_auc(none).first()) == (0, 0, None)
+    assert tuple(evaluate.roc_auc(paid).first()) == (2, 2, None)
+    assert [tuple(r) for r in evaluate.roc_curve(none).collect()] == [(None, 0.0, 0.0)]
+    assert [tuple(r) for r in evaluate.roc_curve(paid).collect()] == [(None, 0.0, 0.0), (0.9, None, 0.5), (0.4, None, 1.0)]
+    assert tuple(evaluate.score_metrics(none).first()) == (0.0,) * 6
+    assert evaluate.score_metrics(paid).first().auc_roc == 0.0
