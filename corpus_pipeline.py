@@ -20,7 +20,7 @@ from recaudo.llm.queries import tokenizer_model
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that fail the rules on repetition."""
-    return repetition.repetition_rules(docs.select(F.struct("*").alias("row"), "text"), keep_text=False).where("kept").select("row.*")
+    return repetition.repetition_rules(docs).where("kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .frames import other_columns, text_column
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BUCKET_KEYS = 1 << 20
 
 QUESTION = "bucket long, block long, step int, keys binary, extra binary"

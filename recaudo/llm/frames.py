@@ -37,18 +37,22 @@ def unpacked(result: DataFrame, docs: DataFrame, text_col: str, new: list[str])
 def map_texts(docs: DataFrame, text_col: str, new: str, judge: Callable[[Run, pa.Array], dict[str, pa.Array]], keep_text: bool = True) -> DataFrame:
     """Add the ``new`` columns, which ``judge`` computes for a run of documents at a time.
 
-    ``judge`` gets the run and its Arrow column.  Without ``keep_text``, the text
-    is left out of the result.
+    ``judge`` gets the run and its Arrow column, with null as empty.  Without
+    ``keep_text``, the text is left out of the result.
     """
-    dropped = "" if keep_text else text_col
-    packed = docs.select(text_column(text_col).alias("text"), other_columns(docs, dropped))
+    packed = docs.select(F.col(text_col).cast("binary").alias("text"), other_columns(docs, text_col))
+    schema = with_rest(packed, new + ", text binary" * keep_text)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = batch["text"]
+            given = batch["text"]
+            text = given.fill_null(b"") if given.null_count else given
             for a, b, run in runs(text):
                 columns = {"rest": batch["rest"][a:b]} | judge(run, text[a:b])
-                yield pa.RecordBatch.from_pydict(columns)
+                yield pa.RecordBatch.from_pydict(columns | ({"text": given[a:b]} if keep_text else {}))
 
-    out = packed.mapInArrow(per_task, with_rest(packed, new))
-    return unpacked(out, docs, dropped, [f.name for f in StructType.fromDDL(new)])
+    out = packed.mapInArrow(per_task, schema)
+    names = [f.name for f in StructType.fromDDL(new)]
+    if keep_text:
+        out, names = out.withColumn("text", F.col("text").cast("string")).withColumnRenamed("text", text_col), [text_col, *names]
+    return unpacked(out, docs, text_col, names)

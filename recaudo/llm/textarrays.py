@@ -23,18 +23,25 @@ SPACES[[9, 10, 11, 12, 13, 32]] = True
 #: One fixed random 64-bit value for each byte.
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-_powers = np.ones(1, np.uint64)
-_inverse = np.ones(1, np.uint64)
+#: Powers of BASE and of its inverse: of 0 to 65,535, and of the multiples of 65,536.
+_STEP = 1 << 16
 
 
-def _grow(n: int) -> None:
-    global _powers, _inverse
-    if len(_powers) < n:
-        size = max(n, 2 * len(_powers), RUN_BYTES + 1)
-        for name, base in (("_powers", BASE), ("_inverse", pow(BASE, -1, 1 << 64))):
-            factors = np.full(size, base, np.uint64)
-            factors[0] = 1
-            globals()[name] = np.cumprod(factors, dtype=np.uint64)
+def _power_tables(base: int) -> tuple[np.ndarray, np.ndarray]:
+    def powers(of: int) -> np.ndarray:
+        factors = np.full(_STEP, of % (1 << 64), np.uint64)
+        factors[0] = 1
+        return np.cumprod(factors, dtype=np.uint64)
+
+    return powers(base), powers(pow(base, _STEP, 1 << 64))
+
+
+_POWERS, _INVERSE = _power_tables(BASE), _power_tables(pow(BASE, -1, 1 << 64))
+
+
+def _first_powers(tables: tuple[np.ndarray, np.ndarray], n: int) -> np.ndarray:
+    low, high = tables
+    return (high[: -(-n // _STEP), None] * low).ravel()[:n]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -49,22 +56,22 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:
     """Sums over ``values[i] * BASE**i``; :func:`span_hash` reads spans off them."""
-    _grow(len(values) + 1)
     sums = np.empty(len(values) + 1, np.uint64)
     sums[0] = 0
-    np.cumsum(values * _powers[: len(values)], out=sums[1:])
-    return sums
+    np.multiply(values, _first_powers(_POWERS, len(values)), out=sums[1:])
+    return np.cumsum(sums, out=sums)
 
 
 def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each span ``[start, end)``; equal content gives equal hashes."""
-    return mix((sums[ends] - sums[starts]) * _inverse[starts])
+    low, high = _INVERSE
+    return mix((sums[ends] - sums[starts]) * low[starts & (_STEP - 1)] * high[starts >> 16])
 
 
 def window_hash(sums: np.ndarray, length: int) -> np.ndarray:
     """Hash of the window of ``length`` values at every start."""
     n = max(0, len(sums) - length)
-    return mix((sums[length:] - sums[:n]) * _inverse[:n]) if n else np.empty(0, np.uint64)
+    return mix((sums[length:] - sums[:n]) * _first_powers(_INVERSE, n)) if n else np.empty(0, np.uint64)
 
 
 class Run:
