@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from recaudo.functions import bands, sqltext, status
+from recaudo.functions import bands, dates, sqltext, status
 from recaudo.functions.exact import exact_probability, money_product, round_decimal
 
 
@@ -48,6 +48,18 @@ def open_exposure(rows: DataFrame, scores: DataFrame) -> DataFrame:
                     share("esperado").alias("pct_esperado"), share("riesgo").alias("pct_riesgo"))
 
 
+def expected_recovery_by_cohort(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """Balance, expected recovery and value at risk of open receivables per creation month."""
+    v = _valued(rows.filter(F.col("vlr_pendiente_pago") > 0), scores)
+    month = F.date_format(dates.creation_date(), "yyyy-MM")
+    g = v.groupBy(month.alias("periodo_creacion")).agg(
+        F.count(F.lit(1)).alias("n_cxc"), F.sum("vlr_pendiente_pago").cast("decimal(28,2)").alias("saldo"),
+        F.sum("valor_esperado_recuperar").cast("decimal(28,2)").alias("esperado"),
+        F.sum("valor_en_riesgo").cast("decimal(28,2)").alias("riesgo"))
+    share = F.col("riesgo").cast("double") / F.col("saldo").cast("double")
+    return g.withColumn("pct_riesgo", share).orderBy(F.asc_nulls_last("periodo_creacion"))
+
+
 def exposure_by_band(rows: DataFrame, scores: DataFrame) -> DataFrame:
     v = _valued(rows.filter(F.col("vlr_pendiente_pago") > 0), scores)
     g = v.groupBy(bands.probability_band().alias("banda_probabilidad")).agg(

@@ -222,6 +222,21 @@ def account_segments(rows: DataFrame, umbral: float = 0.1) -> DataFrame:
             .orderBy("_ord").drop("_ord"))
 
 
+def recovery_by_account_segment(rows: DataFrame, umbral: float = 0.1) -> DataFrame:
+    """Recovery measures of the accounts that pay everything, almost nothing, or a mix.
+
+    Sums per account first, then per segment, so no receivable is read twice.
+    """
+    accounts = rows.filter(F.col("num_cta").isNotNull()).groupBy("num_cta").agg(*measure_aggs())
+    segment = (F.when(F.col("_paid_rows") == F.col("n_cxc"), F.lit("todo"))
+               .when(F.col("_paid_rows") / F.col("n_cxc") <= F.lit(float(umbral)), F.lit("casi_nada"))
+               .otherwise(F.lit("mixto")))
+    sums = [F.sum(c).cast("decimal(28,2)").alias(c) for c in ("vlr_original", "vlr_pagado", "vlr_pendiente")]
+    counts = [F.sum(c).alias(c) for c in ("n_cxc", "_paid_rows")]
+    return (accounts.groupBy(segment.alias("segmento")).agg(*counts, *sums)
+            .select("segmento", *measure_columns()).orderBy("segmento"))
+
+
 def transaction_spread(rows: DataFrame, minimo: int = 100) -> DataFrame:
     """Lowest and highest % fully paid among types with more than ``minimo`` rows."""
     g = rows.groupBy("cod_trn", "descri_cod_trn").agg(

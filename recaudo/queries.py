@@ -323,6 +323,25 @@ def _all_receivables_run(spark: SparkSession, data_dir: str) -> workflow.ModelRu
                             lambda: new_work_dir(spark, "model_all_receivables"))
 
 
+def features_modelo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label, status, amounts and predictors of every receivable, with its account's history."""
+    wide = account.account_features(_derived(spark, data_dir), total_rows=_row_count(spark, data_dir))
+    whole = ["mes_creacion", "dia_semana_creacion", "antiguedad_dias"]
+    return wide.select(
+        "id_cxc", F.col("pagado_total").cast("int").alias("pagado_total"), "estado_pago", "vlr_original",
+        "vlr_pendiente_pago", "producto", "tipo_transaccion", "cod_trn", "rango_monto",
+        *[F.col(c).cast("int").alias(c) for c in whole], F.col("n_cxc_cliente").cast("long").alias("n_cxc_cliente"),
+        "pct_pagadas_cliente_loo", "tasa_recuperacion_cliente_loo")
+
+
+def recovery_by_account_segment(spark: SparkSession, data_dir: str, umbral: float = 0.1) -> DataFrame:
+    return summaries.recovery_by_account_segment(_rows(spark, data_dir), umbral)
+
+
+def expected_recovery_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.expected_recovery_by_cohort(_rows(spark, data_dir, _open()), _scores(spark, data_dir))
+
+
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir)
 
