@@ -5,7 +5,8 @@ stage), reduced to one current score per receivable and stored as a table.
 The wide table is left-joined to it on ``id_cxc``; both sides grow with the
 ledger, so this is a shuffle join (scores arrive already partitioned by id
 from their aggregation).  The BI export is written only when every receivable
-has a score; identifier columns are written as text.
+has a score, with identifier columns as text; otherwise a report holds the
+number of receivables without one.
 """
 
 from __future__ import annotations
@@ -55,6 +56,8 @@ def run_publish_stage(spark: SparkSession, wide: DataFrame, scores_path: str, ou
     unscored = dataset.filter(F.col("prob_pago").isNull()).count()
     published = False
     if unscored:
+        report = dataset.sparkSession.createDataFrame([(unscored,)], "n_sin_probabilidad long")
+        writers.write_csv(report, f"{out_dir}/reports/sin_probabilidad", single_file=True)
         if on_unscored == "raise":
             raise quality.CheckFailed(f"{unscored} receivables have no payment score; nothing published")
     else:

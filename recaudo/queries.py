@@ -443,8 +443,10 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bi_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored wide table with its current scores; rows in quarantine are not part of it."""
+    wide = spark.read.parquet(_ledger_stage(spark, data_dir).wide_path)
     out = publish_stage.run_publish_stage(
-        spark, _wide(spark, data_dir), readers.table_path(data_dir, "payment_scores"),
+        spark, wide, readers.table_path(data_dir, "payment_scores"),
         new_work_dir(spark, "publish_stage"), on_unscored="skip")
     return out.dataset.select("id_cxc", *publish_stage.SCORE_COLUMNS)
 

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from recaudo import queries
 from recaudo.operators import quality
 from recaudo.plans import catalog, ledger_stage, publish_stage
 from recaudo.sources import readers, writers
@@ -56,6 +57,9 @@ def test_publish_stops_when_unscored(spark, small_dir, scratch):
     out = publish_stage.run_publish_stage(spark, wide, scores, f"{scratch}/b", on_unscored="skip")
     assert not out.published and out.unscored > 0
     assert not os.path.exists(f"{scratch}/b/exports/dataset_powerbi")
+    for run in ("a", "b"):
+        report = spark.read.option("header", True).csv(f"{scratch}/{run}/reports/sin_probabilidad")
+        assert [int(r[0]) for r in report.collect()] == [out.unscored]
     # Every receivable scored: the dataset is published with text identifiers.
     full = wide.select(F.col("id_cxc"), F.lit(0.5).alias("prob_pago"), F.lit("m").alias("modelo"),
                        F.current_timestamp().alias("ts_score"))
@@ -67,6 +71,15 @@ def test_publish_stops_when_unscored(spark, small_dir, scratch):
     assert len(back.columns) == 33
 
 
+def test_published_dataset_leaves_out_quarantined_rows(spark, odd_dir):
+    published = queries.bi_dataset_job(spark, odd_dir).select("id_cxc")
+    held_back = queries.quarantined_rows(spark, odd_dir).select("id_cxc").distinct()
+    everything = readers.read_receivables(spark, f"{odd_dir}/receivables.parquet")
+    assert held_back.count() > 0
+    assert published.join(held_back, "id_cxc").count() == 0
+    assert published.count() == published.distinct().count() == everything.count() - held_back.count()
+
+
 def test_named_and_adhoc_queries(spark, small_dir, scratch):
     out = ledger_stage.run_ledger_stage(spark, f"{small_dir}/receivables.parquet", scratch)
     views = catalog.register_stage_views(spark, f"{small_dir}/receivables.parquet", out.wide_path,
