@@ -8,6 +8,8 @@ lives in the operator modules.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,14 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return readers.read_ledger(spark, readers.table_path(data_dir, "receivables"))
 
 
-def _rows(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
-    """Each receivable once.  A row filter ``where`` is applied before the
+def _rows(spark: SparkSession, data_dir: str, where=None, texts: Sequence[str] = ()) -> DataFrame:
+    """Each receivable once, with only the text columns in ``texts``.  A row filter ``where`` is applied before the
     dedup shuffle (copies are identical, so filtering first gives the same
     rows) and is pushed to the Parquet scan."""
     ledger = _ledger(spark, data_dir)
     if where is not None:
         ledger = ledger.filter(where)
-    return readers.unique_receivables(ledger)
+    return readers.unique_receivables(ledger, texts)
 
 
 def _open():
@@ -53,7 +55,7 @@ def _row_count(spark: SparkSession, data_dir: str) -> int:
 
 
 def _derived(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derive.derive_row_columns(_rows(spark, data_dir))
+    return derive.derive_row_columns(_rows(spark, data_dir, texts=readers.TEXT_COLUMNS))
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def loo_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- audits and checks -------------------------------------------------------
 
 def portfolio_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.portfolio_profile(_rows(spark, data_dir))
+    return quality.portfolio_profile(_rows(spark, data_dir, texts=["cod_apli_prod"]))
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,17 +126,17 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = readers.read_catalog(spark, readers.table_path(data_dir, "trn_catalog"))
-    return quality.transaction_catalog_check(_rows(spark, data_dir), catalog)
+    return quality.transaction_catalog_check(_rows(spark, data_dir, texts=["descri_cod_trn"]), catalog)
 
 
 # -- summaries ---------------------------------------------------------------
 
 def recovery_by_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.recovery_by_transaction(_rows(spark, data_dir))
+    return summaries.recovery_by_transaction(_rows(spark, data_dir, texts=["descri_cod_trn"]))
 
 
 def recovery_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.recovery_by_product(_rows(spark, data_dir))
+    return summaries.recovery_by_product(_rows(spark, data_dir, texts=["cod_apli_prod", "descri_cod_apli_prod"]))
 
 
 def recovery_by_amount_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +172,7 @@ def label_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_outstanding_types(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
-    return summaries.top_outstanding_types(_rows(spark, data_dir), top_n)
+    return summaries.top_outstanding_types(_rows(spark, data_dir, texts=["descri_cod_trn"]), top_n)
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +180,7 @@ def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_amount_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.product_amount_matrix(_rows(spark, data_dir))
+    return summaries.product_amount_matrix(_rows(spark, data_dir, texts=["descri_cod_apli_prod"]))
 
 
 def account_segments(spark: SparkSession, data_dir: str, umbral: float = 0.1) -> DataFrame:
@@ -186,7 +188,7 @@ def account_segments(spark: SparkSession, data_dir: str, umbral: float = 0.1) ->
 
 
 def transaction_spread(spark: SparkSession, data_dir: str, minimo: int = 100) -> DataFrame:
-    return summaries.transaction_spread(_rows(spark, data_dir), minimo)
+    return summaries.transaction_spread(_rows(spark, data_dir, texts=["descri_cod_trn"]), minimo)
 
 
 def partial_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def status_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- profiles ----------------------------------------------------------------
 
 def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.column_coverage(_rows(spark, data_dir))
+    return profile.column_coverage(_rows(spark, data_dir, texts=["descri_cod_apli_prod", "descri_cod_trn"]))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,7 +425,7 @@ def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     # One persisted input for the five summaries: a reliable checkpoint in the
     # shared checkpoint folder cuts the dedup lineage.
-    rows = _rows(spark, data_dir).checkpoint(eager=True)
+    rows = _rows(spark, data_dir, texts=readers.TEXT_COLUMNS).checkpoint(eager=True)
     return ledger_stage.export_summaries(rows, new_work_dir(spark, "summaries"))
 
 

@@ -8,6 +8,8 @@ that names it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,27 +42,28 @@ def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     return _read(spark, path, LEDGER_SCHEMA, "receivables", fmt)
 
 
-# Text columns of the ledger: part of the dedup key (copies agree on them), so
-# the dedup stays a hash aggregate; ``first`` over a text column would force a
-# sort-based aggregate.
-_TEXT_COLUMNS = ["cod_apli_prod", "descri_cod_apli_prod", "descri_cod_trn"]
+#: Text columns of the ledger.
+TEXT_COLUMNS = ("cod_apli_prod", "descri_cod_apli_prod", "descri_cod_trn")
 
 
-def unique_receivables(ledger: DataFrame) -> DataFrame:
-    """Each ``source_row_id`` once.
+def unique_receivables(ledger: DataFrame, texts: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """Each ``source_row_id`` once, with the text columns named in ``texts`` and all others.
 
     Rows sharing a ``source_row_id`` are identical copies, so any one is kept.
-    This is one hash aggregate, i.e. one shuffle on the id; the fixed-width
-    columns are carried with ``first`` so Catalyst prunes the ones the caller
-    does not use, and the three text columns ride along as grouping keys.
+    This is one hash aggregate, i.e. one shuffle.  The fixed-width columns are
+    carried with ``first`` so Catalyst prunes the ones the caller does not use.
+    ``first`` over a text column would force a sort-based aggregate, so text
+    columns ride along as grouping keys, which are never pruned: name only
+    those needed.  Without any, the result is partitioned by id alone, and a
+    join on the id needs no further shuffle of the ledger.
     """
-    keys = ["source_row_id", *_TEXT_COLUMNS]
-    rest = [c for c in ledger.columns if c not in keys]
+    keys = ["source_row_id", *texts]
+    rest = [c for c in ledger.columns if c not in keys and c not in TEXT_COLUMNS]
     # No repartition before the aggregate: map-side partial aggregation
     # collapses the copies of an id within each input partition, so even an
     # id delivered an enormous number of times never lands whole in one task.
     deduped = ledger.groupBy(*keys).agg(*[F.first(c).alias(c) for c in rest])
-    return deduped.select(*ledger.columns)
+    return deduped.select(*[c for c in ledger.columns if c in keys or c in rest])
 
 
 def with_row_id(ledger: DataFrame, key: str = "source_row_id", name: str = "id_cxc") -> DataFrame:
@@ -116,5 +119,5 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-__all__ = ["MissingInput", "current_scores", "path_exists", "read_catalog", "read_ledger",
+__all__ = ["TEXT_COLUMNS", "MissingInput", "current_scores", "path_exists", "read_catalog", "read_ledger",
            "read_receivables", "read_score_delivery", "table_path", "unique_receivables"]

@@ -40,3 +40,19 @@ def test_account_history_has_no_account_window(spark, small_dir):
     plan = _plan(q.account_history(spark, small_dir))
     assert "Window" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_no_text_column_is_read_without_need(spark, small_dir):
+    plan = _plan(q.quality_audit(spark, small_dir))
+    assert "cod_apli_prod" not in plan and "descri_cod_trn" not in plan
+
+
+def test_score_join_reuses_the_partitioning_of_the_dedup(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(q.open_exposure(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One shuffle of the ledger and one of the scores, each for its own dedup.
+    assert plan.count("hashpartitioning(source_row_id") == 1
+    assert plan.count("hashpartitioning(id_cxc") == 1
