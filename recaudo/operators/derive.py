@@ -55,14 +55,12 @@ def receivable_bands(df: DataFrame) -> DataFrame:
 
 
 def project_ledger(df: DataFrame) -> DataFrame:
-    """Business columns with ``id_cxc`` and the two descriptions renamed."""
+    """Business columns with ``id_cxc`` and the two descriptions renamed; text columns may be absent."""
+    texts = {"cod_apli_prod": "cod_apli_prod", "descri_cod_apli_prod": "producto", "descri_cod_trn": "tipo_transaccion"}
     return df.select(
         F.col("source_row_id").alias("id_cxc"),
-        "cod_apli_prod",
-        F.col("descri_cod_apli_prod").alias("producto"),
-        "num_cta",
-        "cod_trn",
-        F.col("descri_cod_trn").alias("tipo_transaccion"),
+        *[F.col(c).alias(name) for c, name in texts.items() if c in df.columns],
+        "num_cta", "cod_trn",
         "vlr_original", "vlr_pagado", "vlr_pendiente_pago",
         "f_creacion", "f_ultimo_pago", "year", "month", "day",
     )
@@ -93,7 +91,7 @@ def derive_row_columns(receivables: DataFrame, keep_raw: bool = False) -> DataFr
     df = project_ledger(receivables)
     df = receivable_bands(receivable_timing(receivable_status(ledger_dates(df))))
     extra = ["f_creacion", "f_ultimo_pago", "year", "month", "day"] if keep_raw else []
-    return df.select(*ROW_COLUMNS, *extra)
+    return df.select(*[c for c in ROW_COLUMNS if c in df.columns], *extra)
 
 
 # Reference SQL of the row-level queries, over the delivered tables.

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recaudo.operators.ranking import running_totals
+from recaudo.operators.ranking import range_bucket, running_totals
 from recaudo.session import checkpoint_root
 
 
@@ -38,13 +38,8 @@ def exact_quantiles(wide: DataFrame, columns: Sequence[str], qs: Sequence[float]
     probs = [i / buckets for i in range(1, buckets)]
     edge_rows = per.groupBy("variable").agg(F.percentile_approx("v", probs, 1000).alias("e")).collect()
     edges_of = {r["variable"]: (r["e"] or []) for r in edge_rows}
-    # Bucket = number of the variable's edges below the value.  The edges sit
-    # in one constant map (variable -> sorted array), so the expression stays
-    # small however many buckets there are.
-    edge_map = F.create_map(*[x for c in columns for x in (
-        F.lit(c), F.array(*[F.lit(float(e)) for e in sorted(set(edges_of.get(c, [])))]).cast("array<double>"))])
-    bucket = F.size(F.filter(F.element_at(edge_map, F.col("variable")), lambda e: F.col("v") > e))
-    ranked = running_totals(per, [F.col("v")], ["variable"], ["c"], bucket=bucket)
+    edges = {c: sorted(set(edges_of.get(c, []))) for c in columns}
+    ranked = running_totals(range_bucket(per, "variable", "v", edges), [F.col("v")], ["variable"], ["c"])
     ranked = ranked.select("variable", "v", (F.col("c_cum") - F.col("c")).alias("r0"),
                            (F.col("c_cum") - 1).alias("r1"))
 

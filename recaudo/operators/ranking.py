@@ -13,7 +13,7 @@ lost partition gives the same answer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -45,6 +45,23 @@ def quantile_bucket(df: DataFrame, col: str, buckets: int, descending: bool = Fa
     return out.withColumn("_bucket", -idx if descending else idx).drop("_bq_in", "_bq_out")
 
 
+def range_bucket(df: DataFrame, key: str, col: str, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Adds ``_bucket``: the range that ``col`` falls into among the ``edges`` of the row's ``key``.
+
+    ``edges`` holds one ascending list per value of ``key``, of which there are
+    few.  Each row takes one binary search, however many edges there are.
+    """
+    names = list(edges)
+    inputs, outputs = ([f"_{side}_{i}" for i in range(len(names))] for side in ("in", "out"))
+    inf = float("inf")
+    out = df.withColumns({c: F.when(F.col(key) == name, F.col(col)).otherwise(F.lit(0.0))
+                          for c, name in zip(inputs, names)})
+    out = Bucketizer(splitsArray=[[-inf, *(edges[n] or [0.0]), inf] for n in names],
+                     inputCols=inputs, outputCols=outputs, handleInvalid="keep").transform(out)
+    own = F.coalesce(*[F.when(F.col(key) == name, F.col(c)) for c, name in zip(outputs, names)])
+    return out.withColumn("_bucket", own.cast("int")).drop(*inputs, *outputs)
+
+
 def running_totals(df: DataFrame, order: Sequence[Column], partition: Sequence[str],
                    values: Sequence[str], bucket: Column | None = None,
                    suffix: str = "_cum") -> DataFrame:

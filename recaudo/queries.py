@@ -54,12 +54,12 @@ def _row_count(spark: SparkSession, data_dir: str) -> int:
     return _ledger(spark, data_dir).count()
 
 
-def _derived(spark: SparkSession, data_dir: str) -> DataFrame:
-    return derive.derive_row_columns(_rows(spark, data_dir, texts=readers.TEXT_COLUMNS))
+def _derived(spark: SparkSession, data_dir: str, texts: Sequence[str] = ()) -> DataFrame:
+    return derive.derive_row_columns(_rows(spark, data_dir, texts=texts))
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table before any quarantine: row columns plus account history."""
+    """The wide table before any quarantine, without its text columns: row columns plus account history."""
     derived = _derived(spark, data_dir)
     return account.account_history(derived, total_rows=_row_count(spark, data_dir))
 
@@ -304,12 +304,12 @@ def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features of every receivable (history over all receivables)."""
-    wide = account.account_features(_derived(spark, data_dir), total_rows=_row_count(spark, data_dir))
+    wide = account.account_features(_derived(spark, data_dir, readers.TEXT_COLUMNS), total_rows=_row_count(spark, data_dir))
     return model_features.prepare_features(wide)
 
 
 def _row_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_features.row_features(_derived(spark, data_dir))
+    return model_features.row_features(_derived(spark, data_dir, readers.TEXT_COLUMNS))
 
 
 def _ledger_version(spark: SparkSession, data_dir: str) -> str:
@@ -327,7 +327,7 @@ def _all_receivables_run(spark: SparkSession, data_dir: str) -> workflow.ModelRu
 
 def features_modelo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, status, amounts and predictors of every receivable, with its account's history."""
-    wide = account.account_features(_derived(spark, data_dir), total_rows=_row_count(spark, data_dir))
+    wide = account.account_features(_derived(spark, data_dir, readers.TEXT_COLUMNS), total_rows=_row_count(spark, data_dir))
     whole = ["mes_creacion", "dia_semana_creacion", "antiguedad_dias"]
     return wide.select(
         "id_cxc", F.col("pagado_total").cast("int").alias("pagado_total"), "estado_pago", "vlr_original",

@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from pyspark.sql import functions as F
 
 from recaudo.functions.exact import money_product, round_ratio
-from recaudo.operators.ranking import hash_bucket, rank_within, running_totals
+from recaudo.operators.ranking import hash_bucket, range_bucket, rank_within, running_totals
 from recaudo.operators.skew import attach_key_stats
 
 
@@ -83,3 +83,10 @@ def test_exact_quantiles_match_brute_force(spark):
             hi = min(lo + 1, len(s) - 1)
             want = s[lo] + (h - lo) * (s[hi] - s[lo])
             assert abs(got[(name, q)] - want) < 1e-12, (name, q)
+
+
+def test_range_bucket_follows_the_edges_of_each_key(spark):
+    rows = spark.createDataFrame([("a", -5.0), ("a", 1.0), ("a", 2.5), ("b", 2.5), ("b", 100.0), ("c", -1.0), ("c", 7.0)],
+                                 "k string, v double")
+    got = range_bucket(rows, "k", "v", {"a": [1.0, 2.0], "b": [50.0], "c": []})
+    assert [r["_bucket"] for r in got.orderBy("k", "v").collect()] == [0, 1, 2, 0, 1, 0, 1]
