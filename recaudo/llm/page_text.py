@@ -20,7 +20,9 @@ from .frames import other_columns, unpacked, with_rest
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^"'>])*+|[^>]*+)>""", re.S)
 SPACE = re.compile(r"[ \t\n\r\f]+")
-HIDING = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"']?[^\"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+#: An attribute's name, and its value in double, in single or without quotes.
+ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:"([^"]*)"|'([^']*)'|([^ \t\n\r\f>]*+)))?+""")
+SHOWN = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -41,6 +43,21 @@ SCOPES = frozenset({"table", "td", "th"})
 WIDEST = 40
 
 
+def _attributes(raw: str) -> dict[str, str]:
+    """Values by lower-case name; the first of several attributes with one name counts."""
+    return {name.lower(): unescape(a or b or c) for name, a, b, c in reversed(ATTRIBUTE.findall(raw))}
+
+
+def _hides(raw: str) -> bool:
+    """Do these attributes hide their element?"""
+    lower = raw.lower()
+    if "hidden" not in lower and "none" not in lower:
+        return False
+    given = _attributes(raw)
+    style = {name.lower(): value.lower() for name, value in SHOWN.findall(given.get("style", ""))}
+    return "hidden" in given or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 class _Lines:
     """Text under construction: runs of spaces fold, breaks wait until text follows."""
 
@@ -112,7 +129,7 @@ class _Builder:
             over.lines.end_line(2 if tag in APART and not (self.lists and tag in ("ul", "ol")) else 1)
         if tag in VOID:
             return
-        hidden = over.hidden or tag in UNSEEN or ("hid" in attributes or "none" in attributes.lower() or "HID" in attributes) and bool(HIDING.search(attributes))
+        hidden = over.hidden or tag in UNSEEN or _hides(attributes)
         element = _Element(tag, hidden, over.lines)
         if tag == "table":
             element.rows = []

@@ -23,6 +23,15 @@ def test_page_text(html, text):
     assert page_text.render(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<article title="Ten hidden beaches">a</article>', "a"), ('<div class="nav hidden md:flex">a</div>', "a"),
+    ("<p data-style='display:none'>a</p>", "a"), ('<p title="style=display:none">a</p>', "a"), ("<p style='display:none;display:block'>a</p>", "a"),
+    ("<p class=x Hidden>no</p>a", "a"), ('<p hidden="">no</p>a', "a"), ("<p style=display:none>no</p>a", "a"), ('<p STYLE="color:red; Visibility: hidden">no</p>a', "a"),
+])
+def test_only_hiding_attributes_hide(html, text):
+    assert page_text.render(html) == text
+
+
 def test_url_rules(spark):
     urls = ["http://a.NET/x?y", "http://net", "https://www.example.net/en/25#top", "x://b.example.com/de/q", "http://a.org/fr/x/?u=http://net/", "nope", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
