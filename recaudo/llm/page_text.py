@@ -29,6 +29,8 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes".split(
 UNSEEN = frozenset("head title script style template noscript iframe noembed noframes datalist audio video canvas object svg math select".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure form fieldset".split())
 BLOCKS = APART | frozenset("address article aside body dd details dialog div dt figcaption footer header hr html legend li main menu nav section summary caption tr".split())
+#: Elements that can stand in a head; any other, and any text, ends it.
+IN_HEAD = frozenset("title meta link base script style noscript template".split())
 #: A new element of the first kind ends an open one of the second, up to the nearest of the third.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -113,7 +115,16 @@ class _Builder:
         self.open = [_Element("", False, self.root)]
         self.lists = self.pre = 0
 
+    def write(self, text: str) -> None:
+        text = unescape(text) if "&" in text else text
+        if self.open[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            self.close()
+        if not self.open[-1].hidden:
+            self.open[-1].lines.write(text, as_is=self.pre > 0)
+
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close()
         if tag in ENDS_PARAGRAPH:
             self.end_until({"p"}, SCOPES)
         if tag in IMPLIED_END:
@@ -182,9 +193,8 @@ def render(html: str) -> str:
     while True:
         token = TOKEN.search(html, at)
         text = html[at : token.start() if token else len(html)]
-        top = builder.open[-1]
-        if text and not top.hidden:
-            top.lines.write(unescape(text) if "&" in text else text, as_is=builder.pre > 0)
+        if text:
+            builder.write(text)
         if not token:
             break
         at = token.end()

@@ -32,6 +32,14 @@ def test_only_hiding_attributes_hide(html, text):
     assert page_text.render(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<head><title>t</title><h1>Hi</h1><p>text", "Hi\n\ntext"), ("<html><head>\n<meta charset=utf-8>\n<title>t</title>\ntext <b>b</b>", "text b"),
+    ("<head><noscript><img src=x></noscript><template><p>no</template><style>p{}</style></head>a", "a"), ("<head> <title>t</title> <body>a", "a"),
+])
+def test_content_ends_an_open_head(html, text):
+    assert page_text.render(html) == text
+
+
 def test_url_rules(spark):
     urls = ["http://a.NET/x?y", "http://net", "https://www.example.net/en/25#top", "x://b.example.com/de/q", "http://a.org/fr/x/?u=http://net/", "nope", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
