@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 from .frames import other_columns, unpacked, with_rest
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^"'>])*+|[^>]*+)>""", re.S)
+#: Quotes enclose a value only right after its equals sign; elsewhere they are ordinary characters.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^ \t\n\r\f/>]*+)"""
+    r"""((?:[ \t\n\r\f/]++|[^ \t\n\r\f/>][^ \t\n\r\f/>=]*+(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^ \t\n\r\f>]*+))?+)*+(?=>)|[^>]*+)>""", re.S
+)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 #: An attribute's name, and its value in double, in single or without quotes.
 ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:"([^"]*)"|'([^']*)'|([^ \t\n\r\f>]*+)))?+""")

@@ -40,6 +40,14 @@ def test_content_ends_an_open_head(html, text):
     assert page_text.render(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<a title=Bob's>Bob's page</a> b", "Bob's page b"), ('<p class="x"">a</p><p class="y">b</p>', "a\n\nb"), ('<p "x>a</p><p title="y">b</p>', "a\n\nb"),
+    ("<a href=x='y>z</a>'>", "z'>"), ('<a title = "x>y" b>l</a>', "l"), ("<a title='x>y'/>l", "l"), ('<a title="x>l', "l"), ("</p title='>'>a", "a"),
+])
+def test_tags_end_where_browsers_end_them(html, text):
+    assert page_text.render(html) == text
+
+
 def test_url_rules(spark):
     urls = ["http://a.NET/x?y", "http://net", "https://www.example.net/en/25#top", "x://b.example.com/de/q", "http://a.org/fr/x/?u=http://net/", "nope", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
