@@ -21,7 +21,7 @@ from .frames import other_columns, unpacked, with_rest
 #: Quotes enclose a value only right after its equals sign; elsewhere they are ordinary characters.
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^ \t\n\r\f/>]*+)"""
-    r"""((?:[ \t\n\r\f/]++|[^ \t\n\r\f/>][^ \t\n\r\f/>=]*+(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^ \t\n\r\f>]*+))?+)*+(?=>)|[^>]*+)>""", re.S
+    r"""((?:[ \t\n\r\f]++|/(?!>)|[^ \t\n\r\f/>][^ \t\n\r\f/>=]*+(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^ \t\n\r\f>]*+))?+)*+(?=/?>)|[^>]*+)(/?)>""", re.S
 )
 SPACE = re.compile(r"[ \t\n\r\f]+")
 #: An attribute's name, and its value in double, in single or without quotes.
@@ -30,7 +30,13 @@ SHOWN = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = frozenset("head title script style template noscript iframe noembed noframes datalist audio video canvas object svg math select".split())
+UNSEEN = frozenset("head title script style template noscript iframe noembed noframes datalist audio video canvas object".split())
+#: Parts of formulas and drawings that are never drawn where they stand.
+UNDRAWN = frozenset("annotation annotation-xml defs desc metadata symbol title".split())
+#: Elements of formulas and drawings whose content is HTML again.
+HTML_INSIDE = frozenset("foreignobject desc title mi mo mn ms mtext".split())
+#: HTML that ends a formula or drawing left open.
+ENDS_DRAWING = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure form fieldset".split())
 BLOCKS = APART | frozenset("address article aside body dd details dialog div dt figcaption footer header hr html legend li main menu nav section summary caption tr".split())
 #: Elements that can stand in a head; any other, and any text, ends it.
@@ -40,12 +46,12 @@ IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr", "td", "th", "caption"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot", "tr"}, {"table"}),
-    "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}), "body": ({"head"}, {"html"}),
 }
 #: A paragraph ends where any of these begins.
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "tr", "caption"}
 #: What closing tags don't reach beyond.
-SCOPES = frozenset({"table", "td", "th"})
+SCOPES = frozenset({"table", "td", "th", "foreignobject"})
 WIDEST = 40
 
 
@@ -54,13 +60,13 @@ def _attributes(raw: str) -> dict[str, str]:
     return {name.lower(): unescape(a or b or c) for name, a, b, c in reversed(ATTRIBUTE.findall(raw))}
 
 
-def _hides(raw: str) -> bool:
-    """Do these attributes hide their element?"""
+def _hides(raw: str, drawn: bool) -> bool:
+    """Do these attributes hide their element?  In drawings, properties can be attributes of their own."""
     lower = raw.lower()
     if "hidden" not in lower and "none" not in lower:
         return False
     given = _attributes(raw)
-    style = {name.lower(): value.lower() for name, value in SHOWN.findall(given.get("style", ""))}
+    style = (given if drawn else {}) | {name.lower(): value.lower() for name, value in SHOWN.findall(given.get("style", ""))}
     return "hidden" in given or style.get("display") == "none" or style.get("visibility") == "hidden"
 
 
@@ -93,11 +99,20 @@ class _Lines:
 
 
 class _Element:
-    __slots__ = ("hidden", "lines", "number", "rows", "tag")
+    __slots__ = ("drawn", "given", "hidden", "lines", "number", "rows", "tag")
 
-    def __init__(self, tag: str, hidden: bool, lines: _Lines):
+    def __init__(self, tag: str, hidden: bool, lines: _Lines, drawn: bool = False):
         self.tag, self.hidden, self.lines = tag, hidden, lines
-        self.number, self.rows = 0, None
+        self.drawn = drawn  # part of a formula or drawing
+        self.number, self.rows, self.given = 0, None, {}
+
+
+def _shown_options(select: dict[str, str], options: list[tuple[dict[str, str], str]]) -> list[str]:
+    """What a closed menu shows, the chosen option; a list box shows all.  Both take attributes, options their text too."""
+    if "multiple" in select or select.get("size", "").strip() not in ("", "0", "1"):
+        return [text for given, text in options if "hidden" not in given]
+    chosen = [text for given, text in options if "selected" in given][-1:]
+    return chosen or [text for given, text in options if "disabled" not in given][:1]
 
 
 def _laid_out(rows: list[list[str]]) -> str:
@@ -126,9 +141,12 @@ class _Builder:
         if not self.open[-1].hidden:
             self.open[-1].lines.write(text, as_is=self.pre > 0)
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: str, closed: bool = False) -> None:
+        """Open an element; ``closed`` if its tag ends with a slash, which counts in formulas and drawings only."""
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.close()
+        while tag in ENDS_DRAWING and self.open[-1].drawn and self.open[-1].tag not in HTML_INSIDE:
+            self.close()
         if tag in ENDS_PARAGRAPH:
             self.end_until({"p"}, SCOPES)
         if tag in IMPLIED_END:
@@ -138,20 +156,27 @@ class _Builder:
         if tag in ("td", "th") and self.open[-1].tag in ("table", "tbody", "thead", "tfoot"):
             self.start("tr", "")
         over = self.open[-1]
+        drawn = tag in ("svg", "math") or over.drawn and over.tag not in HTML_INSIDE
         if tag == "br":
             over.lines.breaks, over.lines.space = over.lines.breaks + 1, False
         elif tag in BLOCKS:
             over.lines.end_line(2 if tag in APART and not (self.lists and tag in ("ul", "ol")) else 1)
-        if tag in VOID:
+        elif drawn and tag in ("text", "mtr"):
+            over.lines.end_line(1)
+        elif drawn and tag == "mtd":
+            over.lines.space = True
+        if tag in VOID or drawn and closed:
             return
-        hidden = over.hidden or tag in UNSEEN or _hides(attributes)
-        element = _Element(tag, hidden, over.lines)
+        hidden = over.hidden or tag in UNSEEN or drawn and tag in UNDRAWN or tag != "option" and _hides(attributes, drawn)
+        element = _Element(tag, hidden, over.lines, drawn)
         if tag == "table":
             element.rows = []
-        elif tag == "tr" and (table := self.table()) is not None:
+        elif tag == "tr" and (table := self.nearest("table")) is not None:
             table.rows.append([])
-        elif tag in ("td", "th") and self.table() is not None:
+        elif tag in ("td", "th") and self.nearest("table") is not None:
             element.lines = _Lines()
+        elif tag == "select" or tag == "option" and self.nearest("select") is not None:
+            element.lines, element.rows, element.given = _Lines(), [], _attributes(attributes)
         elif tag == "li":
             over.number += 1
             element.lines.mark = "  " * (self.lists - 1) + (f"{over.number}. " if over.tag == "ol" else "- ")
@@ -159,8 +184,8 @@ class _Builder:
         self.pre += tag == "pre"
         self.open.append(element)
 
-    def table(self) -> _Element | None:
-        return next((x for x in reversed(self.open) if x.tag == "table"), None)
+    def nearest(self, tag: str) -> _Element | None:
+        return next((x for x in reversed(self.open) if x.tag == tag), None)
 
     def end_until(self, tags: set[str] | frozenset[str], limit: set[str] | frozenset[str]) -> bool:
         """Close the nearest open element of ``tags`` and all in it, unless one of ``limit`` comes first."""
@@ -180,13 +205,21 @@ class _Builder:
         self.pre -= tag == "pre"
         if tag == "li":
             element.lines.mark = ""
-        if element.lines is not lines and not element.hidden:  # a cell
-            if (table := self.table()) is not None:
+        if tag == "option" and (select := self.nearest("select")) is not None:
+            select.rows.append((element.given, element.given.get("label") or element.lines.text()))
+        elif tag == "select" and not element.hidden:
+            for i, text in enumerate(_shown_options(element.given, element.rows)):
+                lines.end_line(1 if i else 0)
+                lines.write(f" {text} ", as_is=False)
+        elif element.lines is not lines and not element.hidden:  # a cell
+            if (table := self.nearest("table")) is not None:
                 table.rows = table.rows or [[]]
                 table.rows[-1].append(element.lines.text())
         elif tag == "table" and not element.hidden and (text := _laid_out(element.rows)):
             lines.end_line(2)
             lines.write(text, as_is=True)
+        if element.drawn and tag in ("text", "mtr"):
+            lines.end_line(1)
         if tag in BLOCKS:
             lines.end_line(2 if tag in APART and not (self.lists and tag in ("ul", "ol")) else 1)
 
@@ -211,8 +244,8 @@ def render(html: str) -> str:
             else:
                 builder.end_until({tag}, SCOPES - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
             continue
-        builder.start(tag, token[3])
-        if tag in RAW:  # its content is no markup
+        builder.start(tag, token[3], closed=bool(token[4]))
+        if tag in RAW and not builder.open[-1].drawn:  # its content is no markup
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])|\Z", re.I).search(html, at)
             if tag in ("textarea", "xmp"):
                 builder.open[-1].lines.write(unescape(html[at : end.start()]), as_is=True)

@@ -48,6 +48,19 @@ def test_tags_end_where_browsers_end_them(html, text):
     assert page_text.render(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("so <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math> holds", "so x=2 holds"),
+    ("<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>0</mn></mtd></mtr><mtr><mtd><mn>0</mn></mtd><mtd><mn>1</mn></mtd></mtr></mtable></math>", "1 0\n0 1"),
+    ("<svg><title>no</title><defs><text>no</text></defs><desc>no</desc><text>North</text><text>South</text></svg>", "North\nSouth"),
+    ("<svg><title/><defs/><style/><g display='none'><text>no</text></g><text>a</text></svg>b", "a\nb"), ("<svg/>a<desc>b</desc>", "ab"),
+    ("<svg><defs><path d='M0 0'><p>a<script>'</p>'</script>b", "ab"), ("<p>a<svg><foreignObject><div>b</div></foreignObject></svg>c", "a\nb\nc"),
+    ("<select><option>a<option selected>b<option>c</select>", "b"), ("in <select><option disabled>a</option><option>b</option><option>c</select> d", "in b d"),
+    ("<select multiple><option>a<option>b</select>", "a\nb"), ("<select hidden><option>a</select>b", "b"), ("<table><tr><td><select><option>a<option>b</select><td>c</table>", "a  c"),
+])
+def test_formulas_drawings_and_choices_are_visible(html, text):
+    assert page_text.render(html) == text
+
+
 def test_url_rules(spark):
     urls = ["http://a.NET/x?y", "http://net", "https://www.example.net/en/25#top", "x://b.example.com/de/q", "http://a.org/fr/x/?u=http://net/", "nope", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
