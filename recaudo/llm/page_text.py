@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,7 +53,6 @@ IMPLIED_END = {
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "tr", "caption"}
 #: What closing tags don't reach beyond.
 SCOPES = frozenset({"table", "td", "th", "foreignobject"})
-WIDEST = 40
 
 
 def _attributes(raw: str) -> dict[str, str]:
@@ -116,16 +116,16 @@ def _shown_options(select: dict[str, str], options: list[tuple[dict[str, str], s
 
 
 def _laid_out(rows: list[list[str]]) -> str:
-    """Cells in columns; a row with a cell of several lines has its cells one below the other."""
-    flat = [row for row in rows if not any("\n" in c for c in row)]
-    widths = [min(WIDEST, max((len(r[i]) for r in flat if i < len(r)), default=0)) for i in range(max(map(len, flat), default=0))]
+    """Cells in columns as wide as their longest line; cells of several lines go on within their column."""
+    cells = [[cell.split("\n") for cell in row] for row in rows]
+    widths = [max(len(line) for cell in column for line in cell) for column in zip_longest(*cells, fillvalue=[""])]
     lines = []
-    for row in rows:
-        if any("\n" in c for c in row):
-            lines += [c for c in row if c]
-        else:
-            lines.append("  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip())
-    return "\n".join(x for x in lines if x)
+    for row in cells:
+        if any(cell != [""] for cell in row):
+            for parts in zip_longest(*row, fillvalue=""):
+                last = max((i for i, part in enumerate(parts) if part), default=-1)  # nothing to align after it
+                lines.append("  ".join([*(part.ljust(w) for part, w in zip(parts[:last], widths, strict=False)), *parts[last : last + 1]]) if last >= 0 else "")
+    return "\n".join(lines)
 
 
 class _Builder:

@@ -61,6 +61,15 @@ def test_formulas_drawings_and_choices_are_visible(html, text):
     assert page_text.render(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    (f"<table><tr><td>{'w' * 50}<td>a<tr><td>b<td>c</table>", f"{'w' * 50}  a\nb{' ' * 51}c"),
+    ("<table><tr><td>a<br>bbb<td>c<td>d<br>e<br>f<tr><td>g<td>h<td>i</table>", "a    c  d\nbbb     e\n        f\ng    h  i"),
+    ("<table><tr><td>a<p>b<td>c<tr><td><tr><td>d</table>", "a  c\n\nb\nd"), ("<table><tr><td>a<td><td>b<tr><td>c</table>", "a    b\nc"), ("<table></table>a", "a"),
+])
+def test_table_columns_stay_aligned(html, text):
+    assert page_text.render(html) == text
+
+
 def test_url_rules(spark):
     urls = ["http://a.NET/x?y", "http://net", "https://www.example.net/en/25#top", "x://b.example.com/de/q", "http://a.org/fr/x/?u=http://net/", "nope", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
