@@ -5,8 +5,10 @@ of a corpus needs far more memory than its text, so this is done block by
 block with a difference cover: offsets ``COVER`` modulo ``PERIOD`` such that any
 two positions meet in the cover after fewer than ``PERIOD`` steps.
 
-1. Strings at cover positions are ranked first, one bucket at a time.  Two equal
-   strings of ``length`` bytes always hold a pair of equal cover samples.
+1. Hashes of the strings at cover positions are looked up first, one bucket at a
+   time.  Two equal strings of ``length`` bytes always hold a pair of equal cover
+   samples.  These are a filter only and get no ranks: whether two strings are
+   equal doesn't depend on the order of what follows them.
 2. Only suffixes near a cover sample that repeats go on.  They are sorted by
    their first ``length`` bytes (as 64-bit fingerprints: only equality matters),
    again one bucket at a time, and neighbours that agree are repeats.
