@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -58,21 +58,44 @@ _letters = _Folding()
 _leet = _Folding({ord(k): v for k, v in LEET.items()})
 
 
-def fold(text: str) -> list[str]:
-    """The words of a text in plain lower-case letters; digits and signs count as letters inside words only."""
-    return [w for x in text.split() for w in _fold_word(x)]
+#: What may stand around a word; the signs may also be letters of it.
+AROUND, SIGNS = ".,;:?\"'()[]{}*%&#-_|", "!$@"
 
 
-def _fold_word(x: str) -> list[str]:
+def fold(text: str, known: Callable[[list[str]], bool] = lambda words: False) -> list[str]:
+    """The words of a text in plain lower-case letters; digits count as letters in words that have others.
+
+    So do signs inside words; at the ends they do where that gives ``known`` words,
+    and are left out elsewhere.
+    """
+    return [w for x in text.split() for w in _fold_word(x, known)]
+
+
+def _fold_word(x: str, known: Callable[[list[str]], bool]) -> list[str]:
     if x.isascii() and x.isalpha():
         return [x.lower()]
-    core = x.strip("!$@.,;:?\"'()[]{}*%&#-_|")
+    if (words := _with_signs(x)) and known(words):
+        return words
+    core = x.strip(AROUND + SIGNS)
     return core.translate(_leet if any(c.isalpha() for c in core) else _letters).split()
 
 
+def _with_signs(x: str) -> list[str]:
+    """The words in ``x`` if signs at its ends are letters; none if it has no such signs or is a number.
+
+    An exclamation mark at the end is always one.
+    """
+    if "$" not in x and "@" not in x and "!" not in x:
+        return []
+    core, whole = x.strip(AROUND + SIGNS), x.lstrip(AROUND).rstrip(AROUND + "!")
+    if core == whole or core and not any(c.isalpha() for c in core):
+        return []
+    return whole.translate(_leet).split()
+
+
 def entries(text: str) -> set[str]:
     """Possible entries in a text: its words, each with a space after it, and their beginnings."""
-    words = set(fold(text))
+    words = set(fold(text)).union(*map(_with_signs, text.split()))
     return {f"{w} " for w in words} | {w[:n] for w in words for n in STEMS if len(w) > n}
 
 
@@ -99,9 +122,9 @@ class Lexicon:
                 automaton.add_word(f" {phrase} ", (len(phrase) + 1, 0.0))
             automaton.make_automaton()
             self._automaton.append(automaton)
-        words = fold(text)
         if not self.weights:
-            return 0.0, len(words)
+            return 0.0, len(fold(text))
+        words = fold(text, self._knows)
         found: dict[int, float] = {}  # by where the word begins: its heaviest entry
         harmless = []
         for end, (size, weight) in self._automaton[0].iter(f" {' '.join(words)} "):
@@ -111,6 +134,9 @@ class Lexicon:
                 harmless.append((end - size, end))
         return sum(w for at, w in found.items() if not any(a <= at < b - 1 for a, b in harmless)), len(words)
 
+    def _knows(self, words: list[str]) -> bool:
+        return any(weight for _, (_, weight) in self._automaton[0].iter(f" {' '.join(words)} "))
+
     def density(self, text: str) -> float:
         """Weights found, set against the length; one entry in a long text still counts."""
         weight, words = self.hits(text)

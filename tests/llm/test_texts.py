@@ -99,6 +99,15 @@ def test_toxicity_folds_look_alikes_and_spares_exceptions():
     assert all(lexicon.score(t) < 0.1 for t in ["", "a clown fish", "idiotic", "plain words"])
 
 
+def test_toxicity_reads_signs_at_the_ends_of_words_as_letters():
+    lexicon = toxic.Lexicon({"stupid ": 4.0, "ass ": 4.0, "idio": 4.0}, 4.0, -3.0)
+    toxic_ones = ["$tupid", "so '$tupid'!", "a$$", "an @$$.", "!diots", "$stupid$", "@stupid", "stupid!"]  # made up for the test
+    assert all(lexicon.score(t) > 0.7 for t in toxic_ones)
+    assert all(lexicon.score(t) < 0.1 for t in ["$5", "@55", "costs 4$$", "@home", "$$$", "pass!", "!"])
+    assert toxic.fold("@home for $5, a$$ wow!") == ["home", "for", "a", "wow"]
+    assert {"stupid ", "ass "} <= toxic.entries("$tupid a$$")
+
+
 @pytest.fixture(scope="module")
 def model():
     if "TOKENIZER_DIR" not in os.environ:
