@@ -101,7 +101,7 @@ def _viterbi(scores: np.ndarray, of: np.ndarray) -> np.ndarray:
     full = np.flatnonzero(counts)
     total = np.add.reduceat(scores, of[full], axis=0) if len(full) else np.zeros((0, n))
     best = total.argmax(axis=1)
-    path = np.repeat(best, counts[full]).astype(np.int8)
+    path = np.repeat(best, counts[full]).astype(np.int16)
     # Where one language comes within the cost of a switch of the sum of all words' best, no switch pays.
     mixed = full[np.add.reduceat(scores.max(axis=1), of[full]) - total.max(axis=1) > SWITCH] if len(full) else full
     mixed = mixed[np.argsort(-counts[mixed], kind="stable")]
@@ -110,7 +110,7 @@ def _viterbi(scores: np.ndarray, of: np.ndarray) -> np.ndarray:
     first, length = of[mixed], counts[mixed]
     left = len(mixed) - np.searchsorted(length[::-1], np.arange(length[0]), side="right")  # documents that have a word t
     switched = np.zeros(scores.shape, bool)
-    source = np.zeros(len(scores), np.int8)
+    source = np.zeros(len(scores), np.int16)
     value = scores[first].astype(np.float64)
     for t in range(1, int(length[0])):
         k = left[t]
@@ -124,7 +124,7 @@ def _viterbi(scores: np.ndarray, of: np.ndarray) -> np.ndarray:
             path[row[m:]] = value[m:].argmax(axis=1)
     one = length == 1
     path[first[one]] = scores[first[one]].argmax(axis=1)
-    state = np.zeros(len(mixed), np.int8)
+    state = np.zeros(len(mixed), np.int16)
     for t in range(int(length[0]) - 1, -1, -1):
         k = left[t]
         row = first[:k] + t

@@ -92,6 +92,15 @@ def test_language_of_odd_rows(spark):
     assert got == {1: "und", 2: "und", 3: "und", 4: "ru", 5: "en"}
 
 
+def test_more_languages_than_a_byte_counts(spark):
+    """Each language has a letter of its own, so every word tells its language."""
+    letters = [chr(0x4E00 + i) for i in range(200)]
+    known = spark.createDataFrame([(i, f"{c * 3} " * 20, f"l{i:03}") for i, c in enumerate(letters)], "doc_id long, text string, lang string")
+    a, b = f"{letters[150] * 3} " * 20, f"{letters[190] * 3} " * 30
+    rows = language.identify(spark.createDataFrame([(1, a), (2, a + b)], SCHEMA), language.fit(known)).collect()
+    assert {r.doc_id: (r.lang_pred, [s.lang for s in r.spans]) for r in rows} == {1: ("l150", ["l150"]), 2: ("l190", ["l150", "l190"])}
+
+
 def test_toxicity_folds_look_alikes_and_spares_exceptions():
     lexicon = toxic.Lexicon({"idiot ": 4.0, "clow": 4.0}, 4.0, -3.0)
     toxic_ones = ["you idiot", "you 1d10t", "you іdіоt!", "clowns"]  # made up for the test
