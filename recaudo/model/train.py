@@ -10,10 +10,12 @@ stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import chain
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,14 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from recaudo.model import encoders
-from recaudo.model.candidates import CANDIDATES, VALIDATION_COLUMN, ModelSettings, make_classifier
+from recaudo.model.candidates import CANDIDATES, ModelSettings, fit_classifier
 from recaudo.model.features import CATEGORICAL, HIGH_CARDINALITY, LABEL, NUMERIC
 from recaudo.model.split import inner_folds
 from recaudo.operators import evaluate
+from recaudo.sources import writers
+from recaudo.sources.stored import finished, keep
 
 TE_COLUMN = "tipo_transaccion__te"
 INNER_FOLD = "_inner_fold"
-ROWS_PER_PARTITION = 5_000
+ROWS_PER_PARTITION = 100_000
 
 
 @dataclass
@@ -44,52 +48,43 @@ def _oof_join(rows: DataFrame, table: DataFrame, col: str) -> DataFrame:
     return rows.join(table, cond, "left").withColumnRenamed("_te", TE_COLUMN).drop("_cat", "_fold")
 
 
-def in_fixed_layout(rows: DataFrame, n_rows: int, columns: list[str]) -> DataFrame:
-    """The rows dealt out by id, in order of id, into partitions whose number depends on the row count only.
-
-    Tree learners draw their samples partition by partition, so this makes a
-    fit repeatable however the rows came; it also keeps small fits from paying
-    for many tiny tasks in each of their thousands of jobs.
-    """
-    parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    return rows.select("id_cxc", *columns).repartition(parts, "id_cxc").sortWithinPartitions("id_cxc").select(*columns)
+@dataclass
+class FitRows:
+    """Training rows as feature vectors, with the fitted stages that make such vectors of other rows."""
 
+    stages: list
+    rows: DataFrame  # id_cxc, features and the label, kept in storage
+    n_rows: int
 
-def heap_mb(spark) -> int:
-    """Maximum heap of the driver JVM in MB (tree learners aggregate node
-    statistics and hold the fitted trees there)."""
-    return int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024))
 
+def prepare_fit(fit_rows: DataFrame, inner_seed: int, spec: FeatureSpec | None = None, label: str = LABEL) -> FitRows:
+    """Fit the preprocessing once, for every candidate fitted on the same rows.
 
-def fit_candidate(fit_rows: DataFrame, name: str, settings: ModelSettings, inner_seed: int,
-                  spec: FeatureSpec | None = None) -> PipelineModel:
-    """Fit preprocessing and one classifier on ``fit_rows``; return the whole pipeline."""
+    The vectors are written by ``checkpoint``, dealt out by id into partitions of a
+    size that suits a fit's many short jobs.
+    """
     spec = spec or FeatureSpec()
     scaler = encoders.fit_scaler(fit_rows, spec.numeric)
     one_hot, oh_cols = encoders.fit_one_hot(fit_rows, spec.categorical)
-    target = encoders.fit_target_encoder(fit_rows, spec.high_cardinality, LABEL, TE_COLUMN)
+    target = encoders.fit_target_encoder(fit_rows, spec.high_cardinality, label, TE_COLUMN)
     inputs = [f"{c}__z" for c in spec.numeric] + oh_cols + [TE_COLUMN]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
 
     folded = inner_folds(fit_rows, inner_seed, name=INNER_FOLD)
-    oof = encoders.out_of_fold_encoding(folded, spec.high_cardinality, LABEL, INNER_FOLD)
+    oof = encoders.out_of_fold_encoding(folded, spec.high_cardinality, label, INNER_FOLD)
     train = _oof_join(folded, oof, spec.high_cardinality)
     train = assembler.transform(one_hot.transform(scaler.transform(train)))
-    n_train = fit_rows.count()
-    holdback = name == "gradient_boosting" and n_train > settings.boosting_holdback_above
-    cols = ["features", LABEL]
-    if holdback:
-        cut = int(round(settings.boosting_holdback_share * 1000))
-        train = train.withColumn(VALIDATION_COLUMN, F.pmod(
-            F.xxhash64(F.lit(settings.seed + 7), F.col("id_cxc")), F.lit(1000)) < cut)
-        cols.append(VALIDATION_COLUMN)
-    train = in_fixed_layout(train, n_train, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clf = make_classifier(name, n_train, settings, label=LABEL, with_holdback=holdback)
-        clf = clf.fit(train)
-    finally:
-        train.unpersist()
-    return PipelineModel(stages=[scaler, one_hot, target, assembler, clf])
+    n_rows = fit_rows.count()
+    parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    train = train.select("id_cxc", "features", label).repartition(parts, "id_cxc").sortWithinPartitions("id_cxc")
+    return FitRows([scaler, one_hot, target, assembler], train.checkpoint(eager=True), n_rows)
+
+
+def fit_candidate(fit_rows: DataFrame | FitRows, name: str, settings: ModelSettings, inner_seed: int = 0,
+                  spec: FeatureSpec | None = None) -> PipelineModel:
+    """One classifier with its preprocessing, as a whole pipeline."""
+    ready = fit_rows if isinstance(fit_rows, FitRows) else prepare_fit(fit_rows, inner_seed, spec)
+    return PipelineModel(stages=[*ready.stages, fit_classifier(name, ready.rows, ready.n_rows, settings, LABEL)])
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -104,33 +99,42 @@ def fold_auc(model: PipelineModel, rows: DataFrame) -> float | None:
     return evaluate.roc_auc(scored, "prob_pago", LABEL).first()["auc"]
 
 
-def cross_validate(train_rows: DataFrame, settings: ModelSettings, folds: int = 5,
-                   candidates: list[str] | None = None, parallelism: int = 8) -> list[tuple[str, int, float]]:
-    """Fold AUCs: each candidate fitted (preprocessing included) on the other
-    folds and scored on the fold.  Returns (modelo, fold, auc) triples.
+def cross_validate(train_rows: DataFrame, settings: ModelSettings, folder: str, folds: int = 5,
+                   candidates: Sequence[str] = CANDIDATES, parallelism: int = 8) -> DataFrame:
+    """(modelo, fold, auc): each candidate fitted (preprocessing included) on the other folds and scored on the fold.
 
-    Fits are independent, so up to ``parallelism`` of them are submitted at
-    once from driver threads; Spark's scheduler shares the cluster between
-    their jobs.
+    The scores of every fit are stored in ``folder``, so a run that stopped goes on
+    with the fits still missing.  Fits are independent: up to ``parallelism`` of them
+    are submitted at once from driver threads, and Spark's scheduler shares the
+    cluster between their jobs.
     """
-    def one(task):
-        name, k = task
-        fit_rows = train_rows.filter(F.col("fold") != k)
-        test_rows = train_rows.filter(F.col("fold") == k)
-        model = fit_candidate(fit_rows, name, settings, inner_seed=settings.seed * 100 + k)
-        return (name, k, fold_auc(model, test_rows))
+    spark = train_rows.sparkSession
+
+    def fold(k: int) -> list[DataFrame]:
+        places = {name: f"{folder}/{name}/{k}" for name in candidates}
+        missing = [name for name in candidates if finished(spark, places[name]) is None]
+        if missing:
+            ready = prepare_fit(train_rows.filter(F.col("fold") != k), settings.seed * 100 + k)
+            rows = PipelineModel(stages=ready.stages).transform(train_rows.filter(F.col("fold") == k))
+            rows = rows.select("id_cxc", LABEL, "features").checkpoint(eager=True)
+
+            def one(name: str) -> None:
+                model = PipelineModel(stages=[fit_classifier(name, ready.rows, ready.n_rows, settings, LABEL)])
+                keep(spark, places[name], lambda path: writers.write_table(score(model, rows, [LABEL]), path))
+
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                list(pool.map(one, missing))
+        return [spark.read.parquet(finished(spark, place)).withColumns({"modelo": F.lit(name), "fold": F.lit(k)})
+                for name, place in places.items()]
 
-    tasks = [(name, k) for name in (candidates or CANDIDATES) for k in range(1, folds + 1)]
-    # Concurrent fits share the driver heap: about one per GB.
-    parallelism = max(1, min(parallelism, heap_mb(train_rows.sparkSession) // 1024))
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(one, tasks))
+    with ThreadPoolExecutor(max_workers=max(1, min(folds, parallelism))) as pool:
+        scored = reduce(DataFrame.unionByName, chain.from_iterable(pool.map(fold, range(1, folds + 1))))
+    return evaluate.grouped_auc(scored, ["modelo", "fold"], "prob_pago", LABEL)
 
 
-def summarize_cv(spark, results: list[tuple[str, int, float]]) -> DataFrame:
+def summarize_cv(aucs: DataFrame) -> DataFrame:
     """(modelo, auc_cv_media, auc_cv_desv, ganador) from fold AUCs."""
-    df = spark.createDataFrame(results, "modelo string, fold int, auc double")
-    g = df.groupBy("modelo").agg(F.avg("auc").alias("auc_cv_media"), F.stddev_pop("auc").alias("auc_cv_desv"))
+    g = aucs.groupBy("modelo").agg(F.avg("auc").alias("auc_cv_media"), F.stddev_pop("auc").alias("auc_cv_desv"))
     # A window over one row per candidate.
     best = F.row_number().over(Window.orderBy(F.desc("auc_cv_media"), F.asc("modelo")))
     return g.withColumn("ganador", best == 1).orderBy(F.desc("auc_cv_media"), "modelo")

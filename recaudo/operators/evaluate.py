@@ -8,6 +8,8 @@ scores in one task.  AUC is exact: ties count one half.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +17,14 @@ from recaudo.operators.ranking import quantile_bucket, running_totals
 from recaudo.session import checkpoint_root
 
 
-def _per_score(scored: DataFrame, score: str, label: str) -> DataFrame:
-    return scored.groupBy(F.col(score).alias("s")).agg(
+def _per_score(scored: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
+    return scored.groupBy(*by, F.col(score).alias("s")).agg(
         F.sum(F.col(label).cast("long")).alias("pos"),
         F.sum((1 - F.col(label)).cast("long")).alias("neg"))
 
 
-def _cumulative(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """Per distinct score: class counts, and counts at or above it.
+def _cumulative(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per distinct score (within each group of ``by``): class counts, and counts at or above it.
 
     The per-score table is checkpointed to the shared checkpoint folder: it
     is read three times (quantile edges, bucket totals, running sums), and the
@@ -30,10 +32,10 @@ def _cumulative(scored: DataFrame, score: str, label: str) -> DataFrame:
     """
     spark = scored.sparkSession
     checkpoint_root(spark)
-    per = _per_score(scored, score, label).checkpoint(eager=True)
+    per = _per_score(scored, score, label, by).checkpoint(eager=True)
     buckets = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     per = quantile_bucket(per, "s", buckets, descending=True)
-    return running_totals(per, [F.desc("s")], [], ["pos", "neg"])
+    return running_totals(per, [F.desc("s")], by, ["pos", "neg"])
 
 
 def confusion_counts(scored: DataFrame, score: str = "prob_pago", label: str = "y",
@@ -45,23 +47,28 @@ def confusion_counts(scored: DataFrame, score: str = "prob_pago", label: str = "
                       F.count_if(y & ~pred).alias("fn"), F.count_if(y & pred).alias("tp"))
 
 
-def roc_auc(scored: DataFrame, score: str = "prob_pago", label: str = "y") -> DataFrame:
-    """Exact pairwise AUC, with n and the positive count.
+def grouped_auc(scored: DataFrame, by: Sequence[str], score: str = "prob_pago", label: str = "y") -> DataFrame:
+    """Exact pairwise AUC of every group of ``by``, of which there are few, with n and the positive count.
 
     For each distinct score s: pos(s) * (negatives below s + neg(s) / 2),
     summed as exact integers and divided once.
     """
-    cum = _cumulative(scored, score, label)
-    totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                     F.sum(F.col("pos").cast("decimal(38,0)") *
-                           (F.col("neg") - 2 * F.col("neg_cum"))).alias("_a"))
+    cum = _cumulative(scored, score, label, by)
+    totals = cum.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+                                  F.sum(F.col("pos").cast("decimal(38,0)") *
+                                        (F.col("neg") - 2 * F.col("neg_cum"))).alias("_a"))
     # 2 * sum pos * (N - neg_cum + neg / 2) = 2 N P + sum pos * (neg - 2 neg_cum)
     twice = F.lit(2).cast("decimal(38,0)") * F.col("N") * F.col("P") + F.col("_a")
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0),
                  twice.cast("double") / (F.lit(2.0) * F.col("P").cast("double") * F.col("N").cast("double")))
     zero = F.lit(0).cast("long")
-    return totals.select(F.coalesce(F.col("P") + F.col("N"), zero).alias("n"), F.coalesce("P", zero).alias("positivos"),
-                         auc.alias("auc"))
+    return totals.select(*by, F.coalesce(F.col("P") + F.col("N"), zero).alias("n"),
+                         F.coalesce("P", zero).alias("positivos"), auc.alias("auc"))
+
+
+def roc_auc(scored: DataFrame, score: str = "prob_pago", label: str = "y") -> DataFrame:
+    """Exact pairwise AUC of all rows, with n and the positive count."""
+    return grouped_auc(scored, [], score, label)
 
 
 def roc_curve(scored: DataFrame, score: str = "prob_pago", label: str = "y") -> DataFrame:

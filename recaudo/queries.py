@@ -320,9 +320,13 @@ def _ledger_version(spark: SparkSession, data_dir: str) -> str:
                                              .cast("decimal(38,0)"))).first())
 
 
+def _fits_dir(spark: SparkSession, data_dir: str, rows: str) -> str:
+    """Where fits over this version of the ledger are kept, for all queries that need one."""
+    return stored_table(spark, f"fits_{rows}", f"{data_dir}:{_ledger_version(spark, data_dir)}")
+
+
 def _all_receivables_run(spark: SparkSession, data_dir: str) -> workflow.ModelRun:
-    return workflow.get_run(spark, f"receivables:{data_dir}:{_ledger_version(spark, data_dir)}", lambda: _features(spark, data_dir),
-                            lambda: new_work_dir(spark, "model_all_receivables"))
+    return workflow.get_run(spark, lambda: _features(spark, data_dir), _fits_dir(spark, data_dir, "receivables"))
 
 
 def features_modelo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,7 +417,8 @@ def _ledger_stage(spark: SparkSession, data_dir: str) -> ledger_stage.LedgerStag
 def _model_stage(spark: SparkSession, data_dir: str) -> model_stage.ModelStageOutput:
     def make():
         wide_path = _ledger_stage(spark, data_dir).wide_path
-        return model_stage.run_model_stage(spark, wide_path, new_work_dir(spark, "model_stage"))
+        return model_stage.run_model_stage(spark, wide_path, new_work_dir(spark, "model_stage"),
+                                           fits_dir=_fits_dir(spark, data_dir, "wide_table"))
     return _memo(spark, ("model", data_dir, _ledger_version(spark, data_dir)), make)
 
 
@@ -455,7 +460,7 @@ def bi_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.run_all_stages(spark, readers.table_path(data_dir, "receivables"),
-                                 new_work_dir(spark, "all_stages"))
+                                 new_work_dir(spark, "all_stages"), fits_dir=_fits_dir(spark, data_dir, "wide_table"))
 
 
 def query_views(spark: SparkSession, data_dir: str, name: str = "distribucion_estados") -> DataFrame:

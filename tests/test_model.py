@@ -7,11 +7,14 @@ jobs run with the full sizes.
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from recaudo.model import encoders, features, split, train
+from recaudo.model import encoders, features, split, train, trees
 from recaudo.model.candidates import ModelSettings
 from recaudo.operators import account, derive, evaluate
 from recaudo.sources import readers
@@ -77,6 +80,41 @@ def test_candidate_fits_scores_and_reloads(spark, feats, name, scratch):
     assert all(abs(a[k] - b[k]) <= 1e-12 for k in a)
 
 
+@pytest.mark.parametrize("name", ["random_forest", "gradient_boosting"])
+def test_tree_scores_do_not_depend_on_the_layout(spark, feats, name):
+    train_rows = feats.filter("conjunto = 'train'")
+    def scores(rows):
+        model = train.fit_candidate(rows, name, SMALL, inner_seed=4200)
+        return {r["id_cxc"]: r["prob_pago"] for r in train.score(model, feats, ["id_cxc"]).collect()}
+    assert scores(train_rows) == scores(train_rows.repartition(5, "antiguedad_dias").orderBy(F.desc("id_cxc")))
+
+
+def test_first_split_is_the_best_of_all():
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.integers(0, 9, (2, 60)), rng.integers(0, 2, (2, 60))]).astype(np.uint8)
+    y = ((x[0] > 4) ^ (rng.random(60) < 0.1)).astype(float)
+
+    def impurity(part):
+        return len(part) * part.mean() * (1 - part.mean()) if len(part) else 0.0
+
+    cuts = trees.Cuts(x, np.array([9, 9, 2, 2]))
+    feature, cut, _, value, leaf = trees.grow_tree(cuts, y, np.ones(60), trees.Growth(1, 5, 9), rng)
+    options = [(impurity(y[x[f] <= c]) + impurity(y[x[f] > c]), f, c) for f in range(4) for c in range(8)
+               if min((x[f] <= c).sum(), (x[f] > c).sum()) >= 5]
+    best = min(options)[0]
+    assert abs(impurity(y[x[feature[0]] <= cut[0]]) + impurity(y[x[feature[0]] > cut[0]]) - best) < 1e-9
+    assert np.allclose(value[leaf], np.where(x[feature[0]] > cut[0], y[x[feature[0]] > cut[0]].mean(), y[x[feature[0]] <= cut[0]].mean()))
+
+
+def test_stopped_comparison_goes_on_with_the_missing_fits(spark, feats, scratch):
+    train_rows = feats.filter("conjunto = 'train'")
+    first = train.cross_validate(train_rows, SMALL, scratch, candidates=["regresion_logistica"]).collect()
+    marks = sorted(Path(scratch).glob("regresion_logistica/*/*.done"))
+    again = train.cross_validate(train_rows, SMALL, scratch, candidates=["regresion_logistica", "gradient_boosting"]).collect()
+    assert sorted(Path(scratch).glob("regresion_logistica/*/*.done")) == marks and len(marks) == 5
+    assert {tuple(r) for r in first} <= {tuple(r) for r in again} and len(again) == 10
+
+
 def test_unseen_category_and_null_predictors_score(spark, feats):
     train_rows = feats.filter("conjunto = 'train'")
     model = train.fit_candidate(train_rows, "regresion_logistica", SMALL, inner_seed=1)
