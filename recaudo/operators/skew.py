@@ -44,8 +44,8 @@ def hot_threshold(stats: DataFrame, count_col: str, max_hot_keys: int,
 def attach_key_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str], count_col: str,
                      max_hot_keys: int | None = None,
                      min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
-                     total_rows: int | None = None) -> DataFrame:
-    """Inner-join ``stats`` (unique per ``keys``, with a row count) to ``rows``.
+                     total_rows: int | None = None, keep_all: bool = False) -> DataFrame:
+    """Join ``stats`` (unique per ``keys``, with a row count) to ``rows``; rows without any go unless ``keep_all``.
 
     Returns the columns of ``rows`` followed by the non-key columns of
     ``stats``.  ``total_rows`` is an upper bound of the rows counted in
@@ -67,10 +67,13 @@ def attach_key_stats(rows: DataFrame, stats: DataFrame, keys: Sequence[str], cou
     stats = stats.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], *stat_cols)
     cond = _null_safe_cond(keys, renamed)
 
+    how = "left" if keep_all else "inner"
+    if total_rows is not None and total_rows < threshold:  # no key can be hot
+        return rows.join(stats, cond, how).drop(*renamed)
     hot = stats.filter(F.col(count_col) >= threshold)
     cold = stats.filter(F.col(count_col) < threshold)
 
     hot_rows = rows.join(F.broadcast(hot), cond, "inner").drop(*renamed)
     cold_rows = rows.join(F.broadcast(hot.select(*renamed)), cond, "left_anti")
-    joined_cold = cold_rows.join(cold, cond, "inner").drop(*renamed)
+    joined_cold = cold_rows.join(cold, cond, how).drop(*renamed)
     return hot_rows.unionByName(joined_cold)

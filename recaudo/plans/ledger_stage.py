@@ -15,7 +15,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recaudo.operators import account, derive, quality, summaries
@@ -37,17 +37,21 @@ class LedgerStageOutput:
     checks: DataFrame
 
 
+def failed_checks() -> Column:
+    """The row checks that a wide-table row fails, as an array of names."""
+    return F.filter(F.array(
+        F.when(F.coalesce(~F.col("tasa_recuperacion").between(0, 1), F.lit(True)), F.lit("rate_range")),
+        F.when(F.coalesce(F.col("antiguedad_dias") < 0, F.lit(True)), F.lit("age_nonnegative"))),
+        lambda c: c.isNotNull())
+
+
 def checked_rows(ledger: DataFrame) -> DataFrame:
     """Every receivable once, with the wide-table columns, the raw ledger
     columns the summaries need, and the list of failed row checks."""
     rows = readers.unique_receivables(ledger)
     derived = derive.derive_row_columns(rows, keep_raw=True)
     wide = account.account_history(derived, total_rows=ledger.count())
-    failed = F.filter(F.array(
-        F.when(F.coalesce(~F.col("tasa_recuperacion").between(0, 1), F.lit(True)), F.lit("rate_range")),
-        F.when(F.coalesce(F.col("antiguedad_dias") < 0, F.lit(True)), F.lit("age_nonnegative"))),
-        lambda c: c.isNotNull())
-    return wide.withColumn("chequeos_fallidos", failed)
+    return wide.withColumn("chequeos_fallidos", failed_checks())
 
 
 def as_ledger_columns(staged: DataFrame) -> DataFrame:

@@ -9,15 +9,17 @@ lives in the operator modules.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.model import encoders, workflow
+from recaudo.model import encoders, importance, workflow
 from recaudo.model import features as model_features
 from recaudo.model import split as model_split
-from recaudo.operators import account, derive, evaluate, profile, quality, risk, summaries
-from recaudo.plans import catalog, ledger_stage, model_stage, publish_stage, runner, scoring
+from recaudo.operators import account, collection, derive, evaluate, profile, quality, risk, summaries
+from recaudo.plans import backtest, catalog, collection_lists, ledger_stage, model_stage, publish_stage, refresh, runner, scoring
+from recaudo.plans import partial_recovery as partial_recovery_model
 from recaudo.session import checkpoint_root, new_work_dir, stored_table
 from recaudo.sources import readers, writers
 
@@ -266,6 +268,19 @@ def account_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.account_exposure(_rows(spark, data_dir, _open() & F.col("num_cta").isNotNull()), _scores(spark, data_dir))
 
 
+def collection_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collection_lists.run_collection_plan(spark, _rows(spark, data_dir, _open()), _scores(spark, data_dir),
+                                                new_work_dir(spark, "collection_plan"))
+
+
+def first_default_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collection.first_default_accounts(_rows(spark, data_dir, F.col("num_cta").isNotNull()))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collection.score_calibration(_rows(spark, data_dir), _scores(spark, data_dir))
+
+
 def check_all_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.check_all_scored(_rows(spark, data_dir), _scores(spark, data_dir))
 
@@ -397,6 +412,22 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "auc_con_historial_loo double, auc_sin_historial_loo double, ganancia double")
 
 
+def predictor_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    run = _all_receivables_run(spark, data_dir)
+    return importance.predictor_importance(run.model("gradient_boosting"), run.test_rows, seed)
+
+
+def model_backtest_job(spark: SparkSession, data_dir: str, corte: str = "2025-10-31", caida: float = 0.02) -> DataFrame:
+    derived = _derived(spark, data_dir, readers.TEXT_COLUMNS)
+    return backtest.backtest(derived, _row_count(spark, data_dir), new_work_dir(spark, "backtest"),
+                             date.fromisoformat(corte), caida).scores
+
+
+def partial_recovery_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    wide = account.account_features(_derived(spark, data_dir, readers.TEXT_COLUMNS), total_rows=_row_count(spark, data_dir))
+    return partial_recovery_model.partial_recovery(wide, new_work_dir(spark, "partial_recovery")).expected
+
+
 # -- stage jobs --------------------------------------------------------------
 
 _STAGES: dict[tuple, object] = {}
@@ -458,6 +489,12 @@ def bi_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.dataset.select("id_cxc", *publish_stage.SCORE_COLUMNS)
 
 
+def delivery_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the ledger's deliveries one by one, with the model that ``payment_model_job`` saved."""
+    return refresh.refresh(spark, readers.table_path(data_dir, "receivables"), new_work_dir(spark, "refresh"),
+                           _model_stage(spark, data_dir).model_path)
+
+
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return runner.run_all_stages(spark, readers.table_path(data_dir, "receivables"),
                                  new_work_dir(spark, "all_stages"), fits_dir=_fits_dir(spark, data_dir, "wide_table"))
