@@ -20,7 +20,7 @@ from recaudo.model import split as model_split
 from recaudo.operators import account, collection, derive, evaluate, profile, quality, risk, summaries
 from recaudo.plans import backtest, catalog, collection_lists, ledger_stage, model_stage, publish_stage, refresh, runner, scoring
 from recaudo.plans import partial_recovery as partial_recovery_model
-from recaudo.session import checkpoint_root, new_work_dir, stored_table
+from recaudo.session import checkpoint_root, kept_results, new_work_dir, stored_table
 from recaudo.sources import readers, writers
 
 
@@ -337,7 +337,7 @@ def _ledger_version(spark: SparkSession, data_dir: str) -> str:
 
 def _fits_dir(spark: SparkSession, data_dir: str, rows: str) -> str:
     """Where fits over this version of the ledger are kept, for all queries that need one."""
-    return stored_table(spark, f"fits_{rows}", f"{data_dir}:{_ledger_version(spark, data_dir)}")
+    return kept_results(spark, f"fits_{rows}", f"{data_dir}:{_ledger_version(spark, data_dir)}")
 
 
 def _all_receivables_run(spark: SparkSession, data_dir: str) -> workflow.ModelRun:

@@ -67,3 +67,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def stored_table(spark: SparkSession, name: str, source: str) -> str:
     """The fixed place of the table ``name`` made from ``source``, which each run replaces."""
     return f"{checkpoint_root(spark)}/recaudo/tables/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
+def kept_results(spark: SparkSession, name: str, source: str) -> str:
+    """The place of results made from ``source`` that later sessions take up.
+
+    Spark gives every session its own folder for checkpoints; this one lies beside
+    them, directly under ``spark.checkpoint.dir`` where the cluster names one.
+    """
+    shared = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{shared}/recaudo-kept/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
