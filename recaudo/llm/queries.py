@@ -8,11 +8,14 @@ serve comparison here, the query reduces them to digests.
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, language, page_text, pieces, repetition, simhash, suffix_dedup, toxic, url_rules, window_dedup
+from . import (contamination, language, page_text, pieces, repetition, simhash, suffix_dedup, token_files, token_pairs, toxic, url_rules,
+               window_dedup)
+from .components import shared_folder
 
 #: Host, path and verdict of each rule for URLs.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -98,3 +101,23 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of every document and the near copies it belongs with."""
     found = simhash.near_copies(_texts(spark, data_dir))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _byte_tokenizer(folder: str | None = None) -> str:
+    """The definition of the byte-level tokenizer in ``folder``, by default that in TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the byte-level tokenizer and the SentencePiece model cut every document."""
+    found = token_pairs.align_tokens(_texts(spark, data_dir), _byte_tokenizer(), tokenizer_model())
+    listed = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", listed).drop("groups")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every document, written to files and read back."""
+    path = f"{shared_folder(spark)}/tokens-{uuid4().hex}"
+    token_files.write_tokens(_texts(spark, data_dir), path, _byte_tokenizer(), end_id=0)
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
