@@ -1,24 +1,24 @@
 """Encoding with a byte-level BPE tokenizer, each distinct word once.
 
-A token never spans the border from a visible character to white space, so a text
-falls into chunks there that encode on their own.  Chunks repeat, and a worker
-remembers their ids.
+A token never spans the border from a visible character to white space, nor that from
+a letter to a punctuation mark.  A text falls into chunks there that encode on their
+own.  Chunks repeat, and a worker remembers their ids.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: White space, then what isn't.  Python counts four control characters as space that tokenizers don't.
-CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-REMEMBERED, LONGEST = 500_000, 60
+#: White space, then letters up to a punctuation mark, or all that isn't white space.
+#: Python counts four control characters as space that tokenizers don't.
+CHUNK = re.compile(r"[^\S\x1c-\x1f]*(?:[0-9A-Za-zÀ-ÖØ-öø-ɏ]+(?=[!-/:-@\[-`{-~])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
+REMEMBERED = 400_000  # chunks, and ten times as many ids
 
 
 class ByteEncoder:
@@ -28,41 +28,58 @@ class ByteEncoder:
         self.tokenizer.encode_special_tokens = True
         self.specials = [] if plain_specials else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.sizes = np.array([len(b) for b in token_bytes(definition)])
-        self.known: dict[str, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """``known`` numbers the chunks; chunk ``i`` has the ids ``ids[at[i]:at[i + 1]]``."""
+        self.known: dict[str, int] = {}
+        self.ids, self.at = np.empty(0, np.int64), np.zeros(1, np.int64)
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _chunks(self, chunks: list[str]) -> Iterator[tuple[str, list[int]]]:
-        """The ids of each chunk.  Chunks that start with a space or line break are encoded as one text and cut apart again."""
+    def _learn(self, chunks: list[str]) -> None:
+        """Chunks that start with a space or line break are encoded as one text, whose ids are cut apart by their bytes."""
         joined, single = [], []
         for chunk in chunks:
             (joined if chunk[0] in " \n" and not chunk[-1].isspace() else single).append(chunk)
-        yield from zip(single, self._whole(single))
+        ids, lengths = [self.ids], [np.diff(self.at)]
+        for found in self._whole(single):
+            ids.append(np.array(found, np.int64))
+            lengths.append([len(found)])
         for a in range(0, len(joined), 2000):
-            part = joined[a : a + 2000]
-            ids = self._whole(["".join(part)])[0]
-            cuts = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(c.encode()) for c in part])) + 1
-            yield from zip(part, (ids[x:y] for x, y in zip([0, *cuts.tolist()], cuts.tolist())))
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
+            text = "".join(joined[a : a + 2000])
+            found = np.array(self._whole([text])[0])
+            ends = np.cumsum([len(c.encode()) for c in joined[a : a + 2000]])
+            ids.append(found)
+            lengths.append(np.diff(np.searchsorted(np.cumsum(self.sizes[found]), ends) + 1, prepend=0))
+        self.known.update(zip(chain(single, joined), range(len(self.known), len(self.known) + len(chunks))))
+        self.ids, self.at = np.concatenate(ids), starts_of(np.concatenate(lengths))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and the number of ids of each text."""
         chunked = [CHUNK.findall(text) for text in texts]
-        known = self.known
-        new = list(set(chain.from_iterable(chunked)).difference(known))
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(chain.from_iterable(chunked)))
-        known.update(self._chunks(new))
-        ids = [list(chain.from_iterable(map(known.__getitem__, chunks))) for chunks in chunked]
-        for chunk in new:
-            if len(chunk) > LONGEST:
-                del known[chunk]
-        for i, text in enumerate(texts):
-            if any(s in text for s in self.specials):
-                self.tokenizer.encode_special_tokens = False
-                ids[i] = self._whole([text])[0]
-                self.tokenizer.encode_special_tokens = True
-        return ids
+        chunks = list(chain.from_iterable(chunked))
+        new = set(chunks).difference(self.known)
+        if new and max(len(self.known) + len(new), len(self.ids) // 10) > REMEMBERED:
+            self._forget()
+            new = set(chunks)
+        if new:
+            self._learn(list(new))
+        number = np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+        first, length = self.at[number], self.at[number + 1] - self.at[number]
+        place = starts_of(length)
+        ids = self.ids[np.arange(place[-1]) + np.repeat(first - place[:-1], length)]
+        counts = np.diff(place[starts_of(np.array([len(c) for c in chunked], np.int64))])
+        special = [i for i, text in enumerate(texts) if any(s in text for s in self.specials)]
+        if special:
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            self.tokenizer.encode_special_tokens = False
+            for i, found in zip(special, self._whole([texts[i] for i in special])):
+                parts[i], counts[i] = np.array(found, np.int64), len(found)
+            self.tokenizer.encode_special_tokens = True
+            ids = np.concatenate(parts)
+        return ids, counts
 
 
 @cache

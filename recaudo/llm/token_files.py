@@ -39,12 +39,12 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, text_
         for batch in batches:
             for a in range(0, len(batch), 500):  # few texts at a time, to bound memory
                 part = batch[a : a + 500]
-                ids = [[*found, end_id] for found in encode_texts([text or "" for text in part["text"].to_pylist()])]
-                lengths = np.array([len(i) for i in ids])
-                words, n_words, escapes = pack(np.concatenate(ids), np.cumsum(lengths))
+                ids, lengths = encode_texts([text or "" for text in part["text"].to_pylist()])
+                ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+                words, n_words, escapes = pack(ids, np.cumsum(lengths))
                 at = starts_of(n_words)
                 # Where escapes occur at all, each document's are found from its own words.
-                n_escapes = [int((words[x:y] >> np.uint64(60) == 15).sum()) for x, y in zip(at, at[1:])] if len(escapes) else [0] * len(ids)
+                n_escapes = [int((words[x:y] >> np.uint64(60) == 15).sum()) for x, y in zip(at, at[1:])] if len(escapes) else [0] * len(part)
                 out = starts_of(np.array(n_escapes))
                 doc_id = part["doc_id"]
                 known = doc_id.fill_null(np.iinfo(np.int64).min).to_numpy()

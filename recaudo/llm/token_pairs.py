@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -136,14 +137,15 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, text_col: str =
             cuts = [0, *(np.flatnonzero(np.diff(block_of)) + 1).tolist(), len(texts)]
             for x, y in zip(cuts, cuts[1:]):
                 part = [t or "" for t in texts[x:y]]
-                a, b = first.encode([" " + t for t in part]), second.encode(part, num_threads=1)
+                found, n_found = first.encode([" " + t for t in part])
+                a, b = np.split(found, np.cumsum(n_found)[:-1]), second.encode(part, num_threads=1)
                 for i, text in enumerate(part):
                     whole = (" " + text).encode()
-                    if not text or b"".join(map(s.a.__getitem__, a[i])) != whole or b"".join(map(s.b.__getitem__, b[i])) != whole:
-                        a[i] = b[i] = []
+                    if not text or b"".join(map(s.a.__getitem__, a[i].tolist())) != whole or b"".join(map(s.b.__getitem__, b[i])) != whole:
+                        a[i], b[i] = found[:0], []
                 yield pa.RecordBatch.from_pydict({
                     "block": [uuid4().hex], "doc_ids": [ids[x:y].to_pylist()], "n_a": [[len(i) for i in a]], "n_b": [[len(i) for i in b]],
-                    "a": [np.array([i for ids_ in a for i in ids_], WIDE).tobytes()], "b": [np.array([i for ids_ in b for i in ids_], WIDE).tobytes()]},
+                    "a": [np.concatenate(a).astype(WIDE).tobytes()], "b": [np.fromiter(chain.from_iterable(b), WIDE).tobytes()]},
                     pa.schema([("block", pa.string()), *[(c, pa.list_(pa.int64())) for c in ("doc_ids", "n_a", "n_b")], ("a", pa.binary()), ("b", pa.binary())]))
 
     def groups(row: dict) -> Groups:

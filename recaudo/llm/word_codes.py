@@ -15,7 +15,6 @@ import numpy as np
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 240, 1])
 WIDTHS = np.array([60 // n for n in COUNTS[:14]] + [0, 0])
 ZEROS, ESCAPE = 14, 15
-POWERS = np.uint64(1) << np.arange(64, dtype=np.uint64)
 
 
 def pack(numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -25,8 +24,12 @@ def pack(numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)  # numbers left in the text
     selector = np.full(n, ESCAPE, np.int8)
     # The widest of the next 1, 2, 3, ... numbers, each from two shorter stretches.
-    bits = np.searchsorted(POWERS, numbers, side="right").astype(np.uint8)
-    widest, length = bits, 1
+    widest = np.zeros(n, np.uint8)
+    for width in [0, *WIDTHS[:14]]:  # only whether a number is wider than a selector's width matters
+        if not (wider := numbers >> np.uint64(width) > 0).any():
+            break
+        widest[wider] = width + 1
+    length = 1
     for s in [*range(13, -1, -1), ZEROS]:
         while length < COUNTS[s]:
             step = min(length, int(COUNTS[s]) - length)
