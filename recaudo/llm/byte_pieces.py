@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 #: White space, then letters up to a punctuation mark, or all that isn't white space.
 #: Python counts four control characters as space that tokenizers don't.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*(?:[0-9A-Za-zÀ-ÖØ-öø-ɏ]+(?=[!-/:-@\[-`{-~])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
-REMEMBERED = 400_000  # chunks, and ten times as many ids
+REMEMBERED = 200_000  # chunks, and ten times as many ids
 
 
 class ByteEncoder:

@@ -23,6 +23,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from .byte_pieces import encoder, starts_of, token_bytes
 from .components import shared_folder
 
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 20
 WIDE = np.uint16  # ids on storage; both vocabularies must fit
 
 
@@ -132,11 +133,11 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, text_col: str =
         s = sides(*shared.value)
         first, second = encoder(shared.value[0], True), _pieces(shared.value[1])
         for batch in batches:
-            texts, ids = batch["text"].to_pylist(), batch["doc_id"]
-            block_of = np.cumsum([len(t or "") for t in texts]) // BLOCK_CHARS
+            texts, ids = batch["text"], batch["doc_id"]
+            block_of = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy()) // BLOCK_CHARS
             cuts = [0, *(np.flatnonzero(np.diff(block_of)) + 1).tolist(), len(texts)]
             for x, y in zip(cuts, cuts[1:]):
-                part = [t or "" for t in texts[x:y]]
+                part = [t or "" for t in texts[x:y].to_pylist()]
                 found, n_found = first.encode([" " + t for t in part])
                 a, b = np.split(found, np.cumsum(n_found)[:-1]), second.encode(part, num_threads=1)
                 for i, text in enumerate(part):

@@ -24,17 +24,17 @@ def pack(numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)  # numbers left in the text
     selector = np.full(n, ESCAPE, np.int8)
     # The widest of the next 1, 2, 3, ... numbers, each from two shorter stretches.
-    widest = np.zeros(n, np.uint8)
-    for width in [0, *WIDTHS[:14]]:  # only whether a number is wider than a selector's width matters
-        if not (wider := numbers >> np.uint64(width) > 0).any():
-            break
-        widest[wider] = width + 1
+    # Bits of each number; rounding may add one to a very wide number, which then escapes.
+    widest = np.frexp(numbers.astype(np.float64))[1].astype(np.uint8)
     length = 1
     for s in [*range(13, -1, -1), ZEROS]:
         while length < COUNTS[s]:
             step = min(length, int(COUNTS[s]) - length)
             widest, length = np.maximum(widest, np.append(widest[step:], np.full(min(n, step), 255, np.uint8))), length + step
-        selector[(widest <= WIDTHS[s]) & (left >= COUNTS[s])] = s
+        fits = (widest <= WIDTHS[s]) & (left >= COUNTS[s])
+        if not fits.any():  # nor would more numbers of less width
+            break
+        selector[fits] = s
     follow, i, starts = (np.arange(n) + COUNTS[selector]).tolist(), 0, []
     while i < n:
         starts.append(i)
@@ -44,9 +44,11 @@ def pack(numbers: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     words = chosen.astype(np.uint64) << np.uint64(60)
     for s in range(14):
         mine = np.flatnonzero(chosen == s)
-        inside = np.arange(COUNTS[s])
-        parts = numbers[starts[mine][:, None] + inside] << (inside * WIDTHS[s]).astype(np.uint64)
-        words[mine] |= np.bitwise_or.reduce(parts, axis=1)
+        if len(mine):
+            first, word = starts[mine], words[mine]
+            for i in range(COUNTS[s]):
+                word |= numbers[first + i] << np.uint64(i * WIDTHS[s])
+            words[mine] = word
     per_text = np.diff(np.searchsorted(starts, ends), prepend=0)
     return words, per_text, numbers[starts[chosen == ESCAPE]]
 
