@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from .byte_pieces import encoder, starts_of
 from .word_codes import pack, unpack
 
-DOCS_PER_FILE = 20_000
+DOCS_PER_FILE = 5_000
 BLOCK_BYTES = 1 << 20
 PART = "file int, doc_id long, n_tokens long, words binary, escapes binary"
 BLOCK = "file int, block int, doc_ids array<long>, n_tokens array<long>, n_words array<long>, n_escapes array<long>, words binary, escapes binary"
