@@ -12,6 +12,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from statistics import NormalDist
 
 import ahocorasick
 import numpy as np
@@ -34,13 +35,11 @@ EXCEPTIONS = ("idiot proof", "idiot light", "clown fish", "pathetic fallacy", "p
 
 #: Beginnings of words of these lengths are entries too, as endings vary.
 STEMS = (4, 5, 6, 7)
-#: An entry is this much likelier in toxic texts, and its likelihood ratio rules out chance among a million candidates.
-LEAST_WEIGHT, LEAST_RATIO = 1.5, 25.0
+#: The log-odds of an entry, at least.
+LEAST_WEIGHT = 1.5
 
 #: Most labelled documents of each kind that the lexicon and the scale are fitted on.
 DOCS_PER_LABEL = 6000
-#: Most candidates for the lexicon.
-CANDIDATES = 3000
 
 
 class _Folding(dict):
@@ -146,26 +145,39 @@ class Lexicon:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.density(text) + self.offset, -30, 30))))
 
 
-def _chosen(bad: np.ndarray, good: np.ndarray) -> Iterator[tuple[int, float]]:
-    """Pick entries (columns) one by one, each time the one that best tells toxic texts (rows) that few picks explain.
+def _beyond_chance(candidates: int) -> float:
+    """The likelihood ratio that about one of so many entries reaches by chance."""
+    return NormalDist().inv_cdf(1 - 0.5 / max(candidates, 2)) ** 2
 
-    A text counts half as much with each pick it holds.  So words that merely
-    stand in copies of one toxic text don't get in after those that make it toxic.
+
+def _chosen(held: list[np.ndarray], toxic: np.ndarray, n: int, least_ratio: float) -> Iterator[tuple[int, float]]:
+    """Pick of ``n`` entries one by one, each time the one that best tells toxic texts that few picks explain.
+
+    ``held`` has the entries in each text.  A toxic text counts half as much with
+    each pick it holds.  So words that merely stand in copies of one toxic text
+    don't get in after those that make it toxic.
     """
-    left, harmless = np.ones(len(bad)), good.sum(axis=0)
-    free = np.ones(bad.shape[1], bool)
+    bad, good = [h for h, t in zip(held, toxic, strict=True) if t], [h for h, t in zip(held, toxic, strict=True) if not t]
+    entry, text = np.concatenate([*bad, np.empty(0, np.int32)]), np.repeat(np.arange(len(bad)), [len(h) for h in bad])
+    by_entry = np.argsort(entry, kind="stable")
+    at = np.searchsorted(entry[by_entry], np.arange(n + 1))
+    left, free = np.ones(len(bad)), np.ones(n, bool)
+    seen = np.diff(at).astype(float)
+    harmless = np.bincount(np.concatenate([*good, np.empty(0, np.int32)]), minlength=n)
+    weight = np.log((seen + 0.5) / (len(bad) + 1)) - np.log((harmless + 0.5) / (len(good) + 1))
+    free &= weight > LEAST_WEIGHT
     while free.any():
-        seen = left @ bad
         share = left.sum() / (left.sum() + len(good))
         both = np.maximum(seen + harmless, 1e-9)
         ratio = 2 * (seen * np.log(np.maximum(seen, 1e-9) / (both * share)) + harmless * np.log(np.maximum(harmless, 1e-9) / (both * (1 - share))))
-        weight = np.log((bad.sum(axis=0) + 0.5) / (len(bad) + 1)) - np.log((harmless + 0.5) / (len(good) + 1))
-        best = int(np.where(free & (weight > LEAST_WEIGHT), ratio, -1).argmax())
-        if ratio[best] <= LEAST_RATIO or not free[best] or weight[best] <= LEAST_WEIGHT:
+        best = int(np.where(free, ratio, -1).argmax())
+        if ratio[best] <= least_ratio:
             return
         yield best, float(weight[best])
         free[best] = False
-        left = np.where(bad[:, best], left / 2, left)
+        for i in text[by_entry[at[best] : at[best + 1]]]:
+            left[i] /= 2
+            seen[bad[i]] -= left[i]
 
 
 def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", docs_per_label: int = DOCS_PER_LABEL) -> Lexicon:
@@ -174,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: s
     ``labels`` has the label by document id.  About ``docs_per_label`` documents of
     each label are used, drawn by a hash of the id.  Words and beginnings of words
     enter with their log-odds of being toxic, if these are large and no matter of
-    chance.
+    chance.  A text whose copies have different labels counts as toxic.
     """
     labels = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
     counts = {r[0]: r[1] for r in labels.groupBy("toxic").count().collect()}
@@ -184,7 +196,7 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: s
     wanted = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
     chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < wanted * 1_000_000)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sample = saved(texts.join(F.broadcast(chosen), "id").select("text", "toxic").dropDuplicates(["text"]))  # docs_per_label bounds both
+    sample = saved(texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("toxic").alias("toxic")))  # docs_per_label bounds both
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
@@ -200,21 +212,19 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: s
     weight = F.expr(f"ln((bad + 0.5) / {n[1] + 1}) - ln((good + 0.5) / {n[0] + 1})")
     part = n[1] / (n[0] + n[1])
     ratio = F.expr(f"2 * (bad * ln(bad / ((bad + good) * {part})) + if(good = 0, 0, good * ln(good / ((bad + good) * {1 - part}))))")
-    best = found.where("bad > 1").select("entry", weight.alias("weight"), ratio.alias("ratio")).where(f"weight > {LEAST_WEIGHT} and ratio > {LEAST_RATIO}")
-    names = [r.entry for r in best.orderBy(F.desc("ratio"), "entry").limit(CANDIDATES).collect()]
+    found = saved(found.where("bad > 1").select("entry", weight.alias("weight"), ratio.alias("ratio")))
+    least_ratio = _beyond_chance(found.count())
+    names = [r.entry for r in found.where(f"weight > {LEAST_WEIGHT} and ratio > {least_ratio}").orderBy(F.desc("ratio"), "entry").collect()]  # words of the sample
     number = {name: i for i, name in enumerate(names)}
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [np.array([number[e] for e in entries(t.as_py()) if e in number], np.int16).tobytes() for t in batch["text"]]
+            held = [np.array([number[e] for e in entries(t.as_py()) if e in number], np.int32).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_pydict({"held": pa.array(held, pa.binary()), "toxic": batch["toxic"]})
 
     marked = sample.mapInArrow(mark, "held binary, toxic int").collect()  # a few bytes for each sampled document
-    holds = np.zeros((len(marked), len(names)), bool)
-    for row, (held, _) in zip(holds, marked, strict=True):
-        row[np.frombuffer(held, np.int16)] = True
-    toxic = np.array([r.toxic for r in marked], bool)
-    lexicon = Lexicon({names[i]: w for i, w in _chosen(holds[toxic], holds[~toxic])})
+    held = [np.frombuffer(r.held, np.int32) for r in marked]
+    lexicon = Lexicon({names[i]: w for i, w in _chosen(held, np.array([r.toxic for r in marked], bool), len(names), _beyond_chance(len(names)))})
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,7 +236,7 @@ def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: s
     design, w = np.stack([x, np.ones_like(x)]), np.zeros(2)
     for _ in range(50):  # Newton's method for a logistic curve, held back a little
         p = 1 / (1 + np.exp(-np.clip(w @ design, -30, 30)))
-        step = np.linalg.solve((design * (rate * p * (1 - p))) @ design.T + np.eye(2) * 0.1, design @ (rate * (y - p)) - 0.1 * w)
+        step = np.linalg.solve((design * (rate * p * (1 - p))) @ design.T + np.eye(2) * 0.01, design @ (rate * (y - p)) - 0.01 * w)
         w = w + np.clip(step, -2, 2)
     return Lexicon(lexicon.weights, float(w[0]), float(w[1]))
 
@@ -237,7 +247,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text", ke
     It replaces an input column of that name.  Null and empty texts have no hits
     and get the score of a text without any.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # CANDIDATES entries at most
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # chosen from the words of a bounded sample
 
     def judge(_run: object, text: pa.Array) -> dict[str, pa.Array]:
         scale = shared.value
