@@ -18,6 +18,7 @@ from recaudo.functions.exact import round_ratio, rounded_units
 from recaudo.operators.skew import attach_key_stats
 
 ACCOUNT = "num_cta"
+HISTORY = ["n_cxc_cliente", "vlr_total_cliente", "tasa_recuperacion_cliente", "pct_pagadas_cliente"]
 
 
 def with_account_inputs(df: DataFrame) -> DataFrame:
@@ -76,8 +77,7 @@ def account_history(rows: DataFrame, **kw) -> DataFrame:
     """Adds ``n_cxc_cliente, vlr_total_cliente, tasa_recuperacion_cliente, pct_pagadas_cliente``."""
     base = rows.columns
     df = with_account_stats(rows, **kw).withColumns(_history_columns())
-    return df.select(*base, "n_cxc_cliente", "vlr_total_cliente",
-                     "tasa_recuperacion_cliente", "pct_pagadas_cliente")
+    return df.select(*base, *HISTORY)
 
 
 def account_features(rows: DataFrame, **kw) -> DataFrame:

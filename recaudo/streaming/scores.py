@@ -1,48 +1,40 @@
 """Merging score deliveries into the current-score table as they arrive.
 
-The merge rule (latest ``ts_score``, then higher ``prob_pago``, NULL lowest) is
-a maximum, so the current-score table is a streaming ``max_by`` aggregation
-keyed by ``id_cxc``: Spark's state store holds the current row of every id,
-and in update mode each micro-batch emits only the ids whose current row
-changed.  Those changed rows are appended as the batch's partition of a change
-log; the current table is the same maximum over the log, so replaying a batch
-or reading after a restart gives the same rows.
+The table is stored and merged by ``id_cxc``: a micro-batch rewrites only the
+buckets its ids fall into.  The merge rule (latest ``ts_score``, then higher
+``prob_pago``, NULL lowest) is a maximum, so late and repeated deliveries change
+nothing that they should not.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recaudo.sources import readers
+from recaudo.sources.bucketed import BucketedTable
 from recaudo.sources.schema import SCORES_SCHEMA
-from recaudo.streaming.common import enable_rocksdb_state, run_available, write_batch
+from recaudo.streaming.common import run_available
 
 
-def _current_row():
-    return F.max(F.struct(F.col("ts_score"), F.col("prob_pago").isNotNull().alias("_has_p"),
-                          F.col("prob_pago"), F.col("modelo")))
+def _stored(spark: SparkSession, out_dir: str) -> BucketedTable:
+    return BucketedTable(spark, f"{out_dir}/current", "id_cxc")
 
 
 def start_score_upsert(spark: SparkSession, deliveries_dir: str, out_dir: str,
                        files_per_batch: int = 1):
     """Process every delivery file available now; returns the finished query."""
-    enable_rocksdb_state(spark)
     stream = (spark.readStream.schema(SCORES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(deliveries_dir))
-    current = (stream.groupBy("id_cxc").agg(_current_row().alias("_b"))
-               .select("id_cxc", F.col("_b.prob_pago").alias("prob_pago"),
-                       F.col("_b.modelo").alias("modelo"), F.col("_b.ts_score").alias("ts_score")))
-    log = f"{out_dir}/changes"
+    table = _stored(spark, out_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id)
+        known = table.read(table.touched(batch))
+        rows = batch if known is None else known.unionByName(batch)
+        table.update(batch_id, readers.current_scores(rows))
 
-    return run_available(current, f"{out_dir}/_checkpoint", merge, output_mode="update")
+    return run_available(stream, f"{out_dir}/_checkpoint", merge)
 
 
 def current_score_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per id: the current score after everything merged so far."""
-    changes = spark.read.parquet(f"{out_dir}/changes").drop("_lote")
-    return readers.current_scores(changes)
-
+    return _stored(spark, out_dir).read()
