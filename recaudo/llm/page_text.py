@@ -9,6 +9,7 @@ cells in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import zip_longest
@@ -53,6 +54,14 @@ IMPLIED_END = {
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "tr", "caption"}
 #: What closing tags don't reach beyond.
 SCOPES = frozenset({"table", "td", "th", "foreignobject"})
+#: Closing tags of other elements don't reach beyond these.
+SPECIAL = SCOPES | BLOCKS | frozenset("button marquee object select tbody template tfoot thead".split())
+#: Elements that only format text; their closing tags leave blocks open that began inside.
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+#: Table columns are padded as long as that takes at most so many characters for each of text, and this many beside.
+PADDING, FREE_PADDING = 4, 10_000
+#: Widest padding in tables that would take more.
+WIDEST = 40
 
 
 def _attributes(raw: str) -> dict[str, str]:
@@ -60,14 +69,19 @@ def _attributes(raw: str) -> dict[str, str]:
     return {name.lower(): unescape(a or b or c) for name, a, b, c in reversed(ATTRIBUTE.findall(raw))}
 
 
-def _hides(raw: str, drawn: bool) -> bool:
-    """Do these attributes hide their element?  In drawings, properties can be attributes of their own."""
+def _hides(raw: str, drawn: bool) -> tuple[bool, bool | None]:
+    """Do these attributes take their element out, and do they make its text invisible (None: as around it)?
+
+    In drawings, properties can be attributes of their own.
+    """
     lower = raw.lower()
-    if "hidden" not in lower and "none" not in lower:
-        return False
+    if "hidden" not in lower and "none" not in lower and "visib" not in lower:
+        return False, None
     given = _attributes(raw)
-    style = (given if drawn else {}) | {name.lower(): value.lower() for name, value in SHOWN.findall(given.get("style", ""))}
-    return "hidden" in given or style.get("display") == "none" or style.get("visibility") == "hidden"
+    style = {name: given[name].strip().lower() for name in ("display", "visibility") if drawn and name in given}
+    style |= {name.lower(): value.lower() for name, value in SHOWN.findall(given.get("style", ""))}
+    visibility = {"hidden": True, "collapse": True, "visible": False}.get(style.get("visibility", ""))
+    return "hidden" in given or style.get("display") == "none", visibility
 
 
 class _Lines:
@@ -99,13 +113,18 @@ class _Lines:
 
 
 class _Element:
-    __slots__ = ("drawn", "given", "hidden", "lines", "number", "rows", "tag")
+    __slots__ = ("drawn", "given", "gone", "invisible", "lines", "number", "rows", "span", "tag")
 
-    def __init__(self, tag: str, hidden: bool, lines: _Lines, drawn: bool = False):
-        self.tag, self.hidden, self.lines = tag, hidden, lines
+    def __init__(self, tag: str, lines: _Lines, gone: bool = False, invisible: bool = False, drawn: bool = False):
+        self.tag, self.lines, self.span = tag, lines, 1
+        self.gone, self.invisible = gone, invisible  # what is inside an invisible element can be visible again
         self.drawn = drawn  # part of a formula or drawing
         self.number, self.rows, self.given = 0, None, {}
 
+    @property
+    def hidden(self) -> bool:
+        return self.gone or self.invisible
+
 
 def _shown_options(select: dict[str, str], options: list[tuple[dict[str, str], str]]) -> list[str]:
     """What a closed menu shows, the chosen option; a list box shows all.  Both take attributes, options their text too."""
@@ -115,23 +134,65 @@ def _shown_options(select: dict[str, str], options: list[tuple[dict[str, str], s
     return chosen or [text for given, text in options if "disabled" not in given][:1]
 
 
-def _laid_out(rows: list[list[str]]) -> str:
-    """Cells in columns as wide as their longest line; cells of several lines go on within their column."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths = [max(len(line) for cell in column for line in cell) for column in zip_longest(*cells, fillvalue=[""])]
-    lines = []
-    for row in cells:
-        if any(cell != [""] for cell in row):
-            for parts in zip_longest(*row, fillvalue=""):
-                last = max((i for i, part in enumerate(parts) if part), default=-1)  # nothing to align after it
-                lines.append("  ".join([*(part.ljust(w) for part, w in zip(parts[:last], widths, strict=False)), *parts[last : last + 1]]) if last >= 0 else "")
-    return "\n".join(lines)
+def _span(attributes: str) -> int:
+    """How many columns a cell takes; browsers read at most 1,000."""
+    given = _attributes(attributes).get("colspan", "").strip() if "colspan" in attributes.lower() else ""
+    return min(max(int(given), 1), 1000) if given.isascii() and given.isdigit() and len(given) < 10 else 1
+
+
+def _padding(cells: list[tuple[int, list[str]]], starts: dict[int, int]) -> int:
+    """About the spaces that a row takes: each line reaches to its last cell."""
+    spaces, seen = 0, 0
+    for at, lines in reversed(cells):
+        spaces += starts[at] * max(0, len(lines) - seen)
+        seen = max(seen, len(lines))
+    return spaces
+
+
+def _laid_out(rows: list[list[tuple[str, int]]]) -> str:
+    """Cells, each with its number of columns, in columns as wide as their longest line.
+
+    Cells of several lines go on within their column.  Where a few long lines would
+    pad very many others, they run over the width of their column instead.
+    """
+    placed, widths, size = [], {}, 0
+    for row in rows:
+        at, cells = 0, []
+        for text, span in row:
+            lines = text.split("\n")
+            widths[at] = max(widths.get(at, 0), *map(len, lines if span == 1 else [""]))
+            if text:
+                cells.append((at, lines))
+                size += len(text)
+            at += span
+        if cells:
+            placed.append(cells)
+    columns = sorted(widths)
+    for widest in (None, WIDEST, 0):
+        starts, start = {}, 0
+        for column in columns:
+            starts[column] = start
+            start += (widths[column] if widest is None else min(widths[column], widest)) + 2 if widest != 0 else 0
+        if sum(_padding(cells, starts) for cells in placed) <= PADDING * size + FREE_PADDING:
+            break
+    out = []
+    for cells in placed:
+        for parts in zip_longest(*(lines for _, lines in cells), fillvalue=""):
+            line, length = [], 0
+            for (at, _), part in zip(cells, parts, strict=True):
+                if part:
+                    gap = max(starts[at] - length, 2 if length else 0)
+                    line += (" " * gap, part)
+                    length += gap + len(part)
+            out.append("".join(line))
+    return "\n".join(out)
 
 
 class _Builder:
     def __init__(self):
         self.root = _Lines()
-        self.open = [_Element("", False, self.root)]
+        self.open = [_Element("", self.root)]
+        self.names: Counter[str] = Counter()  # of the open elements
         self.lists = self.pre = 0
 
     def write(self, text: str) -> None:
@@ -167,14 +228,15 @@ class _Builder:
             over.lines.space = True
         if tag in VOID or drawn and closed:
             return
-        hidden = over.hidden or tag in UNSEEN or drawn and tag in UNDRAWN or tag != "option" and _hides(attributes, drawn)
-        element = _Element(tag, hidden, over.lines, drawn)
+        gone, invisible = _hides(attributes, drawn) if tag != "option" else (False, None)
+        gone = gone or over.gone or tag in UNSEEN or drawn and tag in UNDRAWN
+        element = _Element(tag, over.lines, gone, over.invisible if invisible is None else invisible, drawn)
         if tag == "table":
             element.rows = []
         elif tag == "tr" and (table := self.nearest("table")) is not None:
             table.rows.append([])
         elif tag in ("td", "th") and self.nearest("table") is not None:
-            element.lines = _Lines()
+            element.lines, element.span = _Lines(), _span(attributes)
         elif tag == "select" or tag == "option" and self.nearest("select") is not None:
             element.lines, element.rows, element.given = _Lines(), [], _attributes(attributes)
         elif tag == "li":
@@ -183,12 +245,15 @@ class _Builder:
         self.lists += tag in ("ul", "ol")
         self.pre += tag == "pre"
         self.open.append(element)
+        self.names[tag] += 1
 
     def nearest(self, tag: str) -> _Element | None:
         return next((x for x in reversed(self.open) if x.tag == tag), None)
 
     def end_until(self, tags: set[str] | frozenset[str], limit: set[str] | frozenset[str]) -> bool:
         """Close the nearest open element of ``tags`` and all in it, unless one of ``limit`` comes first."""
+        if not any(self.names[tag] for tag in tags):
+            return False
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
                 while len(self.open) > i:
@@ -198,8 +263,24 @@ class _Builder:
                 return False
         return False
 
+    def end(self, tag: str) -> None:
+        """Read a closing tag."""
+        if tag in ("table", "tr", "tbody", "thead", "tfoot"):
+            self.end_until({tag}, {"table"} - {tag})
+        elif tag in SPECIAL or self.open[-1].drawn:
+            self.end_until({tag}, SCOPES - {tag})
+        elif not self.end_until({tag}, SPECIAL) and tag in FORMATTING and self.names[tag]:
+            for i in range(len(self.open) - 1, 0, -1):
+                if self.open[i].tag in SCOPES:
+                    return
+                if self.open[i].tag == tag:
+                    del self.open[i]
+                    self.names[tag] -= 1
+                    return
+
     def close(self) -> None:
         element = self.open.pop()
+        self.names[element.tag] -= 1
         tag, lines = element.tag, self.open[-1].lines
         self.lists -= tag in ("ul", "ol")
         self.pre -= tag == "pre"
@@ -211,11 +292,11 @@ class _Builder:
             for i, text in enumerate(_shown_options(element.given, element.rows)):
                 lines.end_line(1 if i else 0)
                 lines.write(f" {text} ", as_is=False)
-        elif element.lines is not lines and not element.hidden:  # a cell
+        elif element.lines is not lines and not element.gone:  # a cell
             if (table := self.nearest("table")) is not None:
                 table.rows = table.rows or [[]]
-                table.rows[-1].append(element.lines.text())
-        elif tag == "table" and not element.hidden and (text := _laid_out(element.rows)):
+                table.rows[-1].append((element.lines.text(), element.span))
+        elif tag == "table" and not element.gone and (text := _laid_out(element.rows)):
             lines.end_line(2)
             lines.write(text, as_is=True)
         if element.drawn and tag in ("text", "mtr"):
@@ -242,7 +323,7 @@ def render(html: str) -> str:
             if tag == "br":
                 builder.start("br", "")
             else:
-                builder.end_until({tag}, SCOPES - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
+                builder.end(tag)
             continue
         builder.start(tag, token[3], closed=bool(token[4]))
         if tag in RAW and not builder.open[-1].drawn:  # its content is no markup

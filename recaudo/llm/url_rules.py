@@ -32,11 +32,11 @@ def _host_suffixes(host_col: str) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
 
 
-def _path_prefixes(path_col: str) -> Column:
-    """The whole path, and all of it up to each slash."""
-    parts = F.split(path_col, "/", -1)
-    folders = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.when(i < F.size(parts), "/").otherwise("")))
-    return F.array_distinct(folders)
+def _path_prefixes(path_col: str, deepest: int) -> Column:
+    """The whole path, and all of it up to each of the first ``deepest`` slashes."""
+    parts = F.slice(F.split(path_col, "/", deepest + 1), 1, deepest)
+    folders = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))
+    return F.array_distinct(F.array_append(F.filter(folders, lambda f: F.col(path_col).startswith(f)), F.col(path_col)))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow") -> DataFrame:
@@ -56,9 +56,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
         F.concat("host", "path").alias("rule"), F.length("host").alias("host_size"), F.col("verdict").alias("ruling"), F.sha2(F.concat_ws("\n", _lower(F.col("host")), "path"), 256).alias("rule_digest")
     ).where("rule is not null").distinct()
     keyed = keyed.withColumn("short", F.substring("rule_digest", 1, 2 * PREFIX_BYTES))
+    # No prefix with more slashes than any rule's path can be a rule's.
+    deepest = rules.agg(F.max(F.length("path") - F.length(F.replace("path", F.lit("/"))))).first()[0] or 1
     places = pages.select(host(F.col(url_col)).alias("host"), path(F.col(url_col)).alias("path")).distinct()
     hosts = places.select("*", F.explode(_host_suffixes("host")).alias("suffix"))
-    expressions = hosts.select("host", "path", "suffix", F.explode(_path_prefixes("path")).alias("prefix"))
+    expressions = hosts.select("host", "path", "suffix", F.explode(_path_prefixes("path", deepest)).alias("prefix"))
     expressions = expressions.select("host", "path", F.sha2(F.concat_ws("\n", "suffix", "prefix"), 256).alias("digest"))
     near = expressions.join(keyed, F.substring("digest", 1, 2 * PREFIX_BYTES) == F.col("short"))
     rank = F.struct(F.length("rule").alias("size"), "host_size", (F.col("ruling") == "block").alias("blocks"), "rule", "ruling")

@@ -61,6 +61,28 @@ def test_formulas_drawings_and_choices_are_visible(html, text):
     assert page_text.render(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<span><div style='display:none'>SECRET</span>b</div>c", "c"), ("<b><p>one</b> two</p>", "one two"), ("<b><i>x</b>y", "xy"),
+    ("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>", "yes"),
+    ("<div style='display:none'>no <b style='visibility:visible'>no</b></div>yes", "yes"),
+])
+def test_misnested_and_invisible_elements(html, text):
+    assert page_text.render(html) == text
+
+
+def test_cells_over_several_columns():
+    rows = "<tr><td colspan=2>a long heading<td>c<tr><td>1<td>22222222222222<td>3"
+    assert page_text.render(f"<table>{rows}</table>") == "a long heading     c\n1  22222222222222  3"
+
+
+def test_long_cells_and_stray_tags_stay_cheap():
+    long = "word " * 100_000
+    page = "<table>" + f"<tr><td>{long}<td>end" + "<tr><td>a<td>b" * 10_000 + "</table>"
+    text = page_text.render(page)
+    assert len(text) < 5 * len(page) and text.split() == ["word"] * 100_000 + ["end"] + ["a", "b"] * 10_000
+    assert page_text.render("<div>" * 8000 + "</section>" * 8000 + "x") == "x"
+
+
 @pytest.mark.parametrize(("html", "text"), [
     (f"<table><tr><td>{'w' * 50}<td>a<tr><td>b<td>c</table>", f"{'w' * 50}  a\nb{' ' * 51}c"),
     ("<table><tr><td>a<br>bbb<td>c<td>d<br>e<br>f<tr><td>g<td>h<td>i</table>", "a    c  d\nbbb     e\n        f\ng    h  i"),
