@@ -35,8 +35,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that hold passages of the benchmark."""
+    """Leave out documents that hold passages of the benchmark.
+
+    Items shorter than a passage, such as "Yes", say nothing about where a text is from and drop no document.
+    """
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    items = items.where(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")) >= contamination.WINDOW)
     return contamination.find_contamination(docs, items).where("not contaminated").select(docs.columns)
 
 
