@@ -34,7 +34,7 @@ def components(links: DataFrame) -> DataFrame:
 
     def stars(pairs: DataFrame, larger: bool) -> DataFrame:
         least = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        joined = pairs.join(least, "a")
+        joined = pairs.join(least.hint("merge"), "a")  # as large as the links: not for the driver
         moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")) if larger else joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
         return moved.where("a <> b").distinct()
 

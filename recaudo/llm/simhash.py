@@ -7,6 +7,9 @@ are found by equality of these signatures, and verified on all bits.
 
 Equal fingerprints count once.  Fingerprints that share a signature but are too
 many for one task are dealt out in parts, each pair of parts to a task.
+
+All tables here grow with the documents, and signatures are far more than Spark
+expects of their input, so joins ask for a merge: none goes through the driver.
 """
 
 from __future__ import annotations
@@ -132,7 +135,7 @@ def link_fingerprints(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
     shared = signatures.groupBy("key").count().where("count > 1")
     parts = F.ceil(F.col("count") / PART)
     own = F.pmod(F.xxhash64("fp"), parts)
-    meets = signatures.join(shared, "key").select("key", "fp", parts.alias("parts"), own.alias("own"))
+    meets = signatures.join(shared.hint("merge"), "key").select("key", "fp", parts.alias("parts"), own.alias("own"))
     meets = meets.select("key", "fp", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
     meets = meets.select("key", (F.least("own", "other") * 1000003 + F.greatest("own", "other")).alias("part"), "fp")
     return meets.repartition("key", "part").sortWithinPartitions("key", "part", "fp").mapInArrow(partial(_compare, most=most), "a long, b long")
@@ -144,7 +147,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, most_bit
     marked = saved(map_texts(small, "text", "fp long", partial(fingerprints, shingle=shingle), keep_text=False))
     prints = saved(marked.select("fp").distinct())
     roots = components(link_fingerprints(prints, most_bits))
-    return marked.join(roots.select(F.col("node").alias("fp"), "root"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    return marked.join(roots.select(F.col("node").alias("fp"), "root").hint("merge"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
@@ -162,7 +165,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     grouped = _grouped(docs, id_col, text_col, shingle, most_bits)
     least = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
-    return grouped.join(least, "root").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
+    return grouped.join(least.hint("merge"), "root").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:

@@ -48,3 +48,12 @@ def test_copies_and_odd_rows(spark):
     kept = [r.doc_id for r in simhash.one_of_each(docs).collect()]
     assert kept.count(9) == 1 and 2 not in kept and 7 not in kept and {1, 6} <= set(kept)
     assert simhash.near_copies(docs.limit(0)).count() == 0
+
+
+def test_no_table_goes_through_the_driver(spark, capsys):
+    docs = spark.createDataFrame(ROWS, SCHEMA)
+    prints = spark.createDataFrame([(0,), (1,)], "fp long")
+    for frame in (simhash.link_fingerprints(prints), simhash.near_copies(docs)):
+        frame.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
