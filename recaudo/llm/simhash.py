@@ -178,5 +178,5 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     first = grouped.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("no"), "id", "digest")).alias("first"))
     first = first.select(F.col("first.id").alias("id"), F.col("first.digest").alias("digest"))
     keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.unhex(F.md5(text_column(text_col))).alias("digest"))
-    kept = keyed.join(first, keyed["digest"].eqNullSafe(first["digest"]) & keyed["id"].eqNullSafe(first["id"]), "left_semi")
+    kept = keyed.join(first.hint("merge"), keyed["digest"].eqNullSafe(first["digest"]) & keyed["id"].eqNullSafe(first["id"]), "left_semi")
     return kept.dropDuplicates(["id", "digest"]).select("row.*")

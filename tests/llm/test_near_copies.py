@@ -53,7 +53,7 @@ def test_copies_and_odd_rows(spark):
 def test_no_table_goes_through_the_driver(spark, capsys):
     docs = spark.createDataFrame(ROWS, SCHEMA)
     prints = spark.createDataFrame([(0,), (1,)], "fp long")
-    for frame in (simhash.link_fingerprints(prints), simhash.near_copies(docs)):
+    for frame in (simhash.link_fingerprints(prints), simhash.near_copies(docs), simhash.one_of_each(docs)):
         frame.explain()
         plan = capsys.readouterr().out
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
