@@ -106,6 +106,24 @@ def test_first_split_is_the_best_of_all():
     assert np.allclose(value[leaf], np.where(x[feature[0]] > cut[0], y[x[feature[0]] > cut[0]].mean(), y[x[feature[0]] <= cut[0]].mean()))
 
 
+def test_indicators_of_one_category_are_counted_together():
+    rng = np.random.default_rng(5)
+    category, apart, steps = rng.integers(0, 4, 500), rng.integers(0, 2, 500), rng.integers(0, 6, 500)
+    x = np.array([steps, *(category == c for c in range(3)), apart], np.uint8)
+    cuts = trees.Cuts(x, np.array([6, 2, 2, 2, 2]))
+    assert [members for _, members in cuts.shared] == [[0, 1, 2], [3]]
+
+    value, node, rows = rng.random(500), rng.integers(0, 3, 500), np.flatnonzero(steps != 4)
+    for some, at, v in [(None, node, value), (rows, node[rows], value[rows])]:
+        stats = [v, None]
+        found = cuts.left_sums(at, some, [np.bincount(at, s, 3) for s in stats], stats)
+        part = x if some is None else x[:, some]
+        for i, (feature, cut) in enumerate(zip(cuts.feature, cuts.cut)):
+            left = part[feature] <= cut
+            assert np.allclose(found[0][:, i], np.bincount(at[left], v[left], 3))
+            assert (found[1][:, i] == np.bincount(at[left], minlength=3)).all()
+
+
 def test_stopped_comparison_goes_on_with_the_missing_fits(spark, feats, scratch):
     train_rows = feats.filter("conjunto = 'train'")
     first = train.cross_validate(train_rows, SMALL, scratch, candidates=["regresion_logistica"]).collect()
