@@ -8,13 +8,14 @@ jobs run with the full sizes.
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Barrier
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from recaudo.model import encoders, features, split, train, trees
+from recaudo.model import encoders, features, split, train, trees, workflow
 from recaudo.model.candidates import ModelSettings
 from recaudo.operators import account, derive, evaluate
 from recaudo.sources import readers
@@ -133,6 +134,23 @@ def test_stopped_comparison_goes_on_with_the_missing_fits(spark, feats, scratch)
     assert {tuple(r) for r in first} <= {tuple(r) for r in again} and len(again) == 10
 
 
+def test_both_fits_of_the_ablation_run_side_by_side(monkeypatch):
+    class Run(workflow.ModelRun):
+        train_rows = test_rows = None
+
+        def __init__(self):
+            self.settings, self._ablation = SMALL, None
+
+        def holdout(self, name):
+            both.wait()
+            return {"auc_roc": 0.9}
+
+    both = Barrier(2, timeout=20)  # fails unless two fits are under way at once
+    monkeypatch.setattr(train, "fit_candidate", lambda *args, **named: both.wait())
+    monkeypatch.setattr(train, "fold_auc", lambda model, rows: 0.6)
+    assert Run().ablation() == {"auc_con_historial_loo": 0.9, "auc_sin_historial_loo": 0.6}
+
+
 def test_unseen_category_and_null_predictors_score(spark, feats):
     train_rows = feats.filter("conjunto = 'train'")
     model = train.fit_candidate(train_rows, "regresion_logistica", SMALL, inner_seed=1)
