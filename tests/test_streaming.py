@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from recaudo.operators import account, derive
 from recaudo.sources import readers
@@ -66,3 +67,17 @@ def test_ledger_streams_drop_repeats_across_batches(spark, scratch):
                 g["pct_pagadas_cliente"]) == (w["n_cxc_cliente"], w["vlr_total_cliente"],
                                                w["tasa_recuperacion_cliente"], w["pct_pagadas_cliente"])
     assert got[1]["n_cxc_cliente"] == 3   # account 10 after the second delivery
+
+
+def test_state_has_two_partitions_per_core_at_most(spark, scratch):
+    key, most = "spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism
+    usual = spark.conf.get(key)
+    spark.conf.set(key, most + 3)
+    try:
+        _deliver(ledger(spark, [ledger_row(1, 10, 100, 100, 0, 20251001, 20251015)]), f"{scratch}/in/d1")
+        ledger_streams.start_snapshot_refresh(spark, f"{scratch}/in/*", f"{scratch}/out")
+        assert spark.conf.get(key) == str(most + 3)
+    finally:
+        spark.conf.set(key, usual)
+    kept = [p for p in Path(f"{scratch}/out/_checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert len(kept) == most
