@@ -160,3 +160,32 @@ def test_unseen_category_and_null_predictors_score(spark, feats):
         "pct_pagadas_cliente_loo": F.lit(None).cast("double")})
     out = train.score(model, odd, ["id_cxc"]).collect()
     assert len(out) == 3 and all(0.0 <= r["prob_pago"] <= 1.0 for r in out)
+
+
+def test_only_the_smaller_side_of_each_split_is_counted(monkeypatch):
+    counted, count = [], trees.Cuts.left_sums
+    monkeypatch.setattr(trees.Cuts, "left_sums", lambda cuts, at, *rest: counted.append(len(at)) or count(cuts, at, *rest))
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(0, 9, (3, 400)).astype(np.uint8), rng.integers(0, 2, 400).astype(float)
+    trees.grow_tree(trees.Cuts(x, np.array([9, 9, 9])), y, np.ones(400), trees.Growth(4, 5, 9), rng, copies=True)
+    assert counted[0] == 400 and len(counted) == 4 and max(counted[1:]) <= 200
+
+
+def test_sums_of_the_larger_side_are_exact():
+    rng = np.random.default_rng(4)
+    x, sizes = rng.integers(0, 9, (3, 500)).astype(np.uint8), np.array([9, 9, 9])
+    cuts, stats = trees.Cuts(x, sizes), [rng.integers(0, 1 << 30, 500).astype(float)]
+    parents = cuts.left_sums(np.zeros(500, np.int64), None, [np.bincount(np.zeros(500, int), v) for v in stats], stats)
+    at = (x[0] > 2).astype(np.int64)
+    total = [np.bincount(at, v, 2) for v in stats]
+    for whole, by_rest in zip(cuts.left_sums(at, None, total, stats), trees._children_sums(cuts, at, None, total, stats, parents)):
+        assert np.array_equal(whole, by_rest)
+
+
+def test_rows_reach_the_leaf_they_were_grown_into():
+    rng = np.random.default_rng(5)
+    x, y = rng.integers(0, 9, (3, 400)).astype(np.uint8), rng.integers(0, 2, 400).astype(float)
+    feature, cut, child, value, leaf = trees.grow_tree(trees.Cuts(x, np.array([9, 9, 9])), y, np.ones(400), trees.Growth(9, 2, 9), rng)
+    real = np.where(cut < 255, cut + 0.5, np.inf)
+    found = trees.tree_values((feature, real, child, value), np.ascontiguousarray(x.T, float).ravel(), 400)
+    assert np.array_equal(found, value[leaf])
