@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import glob
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from recaudo import queries
 from recaudo.operators import quality
-from recaudo.plans import catalog, ledger_stage, publish_stage
+from recaudo.plans import catalog, ledger_stage, model_stage, publish_stage
 from recaudo.sources import readers, writers
 from recaudo.sources.schema import SchemaMismatch
 
@@ -112,3 +113,21 @@ def test_export_summaries_counts_groups(spark, odd_dir, scratch):
     assert out["metricas_por_producto"] == products
     assert out["distribucion_estados"] == 3
     assert out["metricas_por_rango_monto"] == 4
+
+
+class Together(Exception):
+    """Two parts of a job were at work at the same time."""
+
+
+def test_ablation_runs_beside_the_comparison(monkeypatch):
+    meeting = Barrier(2, timeout=30)
+
+    class Run:
+        winner = ablation = staticmethod(lambda: meeting.wait())
+
+        def model_path(self, name):
+            raise Together
+
+    monkeypatch.setattr(model_stage, "model_run", lambda *_: Run())
+    with pytest.raises(Together):
+        model_stage.run_model_stage(None, "wide", "out")
