@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 from threading import Barrier
@@ -10,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from recaudo import queries
-from recaudo.operators import quality
-from recaudo.plans import catalog, ledger_stage, model_stage, publish_stage
+from recaudo.operators import derive, quality
+from recaudo.plans import backtest, catalog, ledger_stage, model_stage, publish_stage
 from recaudo.sources import readers, writers
 from recaudo.sources.schema import SchemaMismatch
 
+from .rows import ledger, ledger_row
+
 
 def test_ledger_stage_on_odd_rows(spark, odd_dir, scratch):
     out = ledger_stage.run_ledger_stage(spark, f"{odd_dir}/receivables.parquet", scratch)
@@ -131,3 +134,18 @@ def test_ablation_runs_beside_the_comparison(monkeypatch):
     monkeypatch.setattr(model_stage, "model_run", lambda *_: Run())
     with pytest.raises(Together):
         model_stage.run_model_stage(None, "wide", "out")
+
+
+def test_backtest_fits_the_past_and_its_folds_side_by_side(spark, scratch, monkeypatch):
+    meeting = Barrier(2, timeout=60)
+
+    def fit(*_, **__):
+        meeting.wait()
+        raise Together
+
+    monkeypatch.setattr(backtest.train, "cross_validate", lambda *_, **__: meeting.wait())
+    monkeypatch.setattr(backtest.train, "fit_candidate", fit)
+    rows = [ledger_row(1, 10, 100, 100, 0, 20251001, 20251015), ledger_row(2, 10, 50, 50, 0, 20251003, 20251020, cut=(2025, 11, 1))]
+    derived = derive.derive_row_columns(readers.unique_receivables(ledger(spark, rows)))
+    with pytest.raises(Together):
+        backtest.backtest(derived, 2, scratch, dt.date(2025, 10, 31))
