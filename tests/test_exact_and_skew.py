@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from recaudo.functions.exact import money_product, round_ratio
+from recaudo.functions.exact import money_product, round_ratio, rounded_units
 from recaudo.operators.ranking import hash_bucket, range_bucket, rank_within, running_totals
 from recaudo.operators.skew import attach_key_stats
 
@@ -90,3 +91,11 @@ def test_range_bucket_follows_the_edges_of_each_key(spark):
                                  "k string, v double")
     got = range_bucket(rows, "k", "v", {"a": [1.0, 2.0], "b": [50.0], "c": []})
     assert [r["_bucket"] for r in got.orderBy("k", "v").collect()] == [0, 1, 2, 0, 1, 0, 1]
+
+
+def test_rounding_compiles_to_short_methods(spark, capsys):
+    # Java runs a method of over 8,000 bytes uncompiled, about ten times slower. A ratio leaves room for the rest of a query.
+    rows = spark.range(5).select(*[F.col("id").cast("decimal(18,2)").alias(c) for c in ("paid", "billed")])
+    rows.select(rounded_units(F.col("paid"), F.col("billed"), 4)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 4000
