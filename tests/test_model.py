@@ -189,3 +189,28 @@ def test_rows_reach_the_leaf_they_were_grown_into():
     real = np.where(cut < 255, cut + 0.5, np.inf)
     found = trees.tree_values((feature, real, child, value), np.ascontiguousarray(x.T, float).ravel(), 400)
     assert np.array_equal(found, value[leaf])
+
+
+def test_rows_of_one_label_are_not_counted_again(monkeypatch):
+    rng, asked, plain = np.random.default_rng(5), [], trees.Cuts.left_sums
+    monkeypatch.setattr(trees.Cuts, "left_sums", lambda cuts, at, *rest: asked.append(len(at)) or plain(cuts, at, *rest))
+    x = rng.integers(0, 9, (3, 4000)).astype(np.uint8)
+    y = (x[0] > 4).astype(float)  # the first split tells the labels apart
+    feature = trees.grow_tree(trees.Cuts(x, np.array([9, 9, 9])), y, np.ones(4000), trees.Growth(9, 5, 9), rng, copies=True)[0]
+    assert len(feature) == 3 and asked == [4000]
+
+
+def test_a_node_splits_on_the_best_of_the_predictors_it_drew():
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 9, (12, 500)).astype(np.uint8)
+    y = (x[3] + rng.integers(0, 9, 500) > 8).astype(float)
+    drawn = np.random.default_rng(7).random(12).argsort()[:4]
+    feature, cut, *_ = trees.grow_tree(trees.Cuts(x, np.full(12, 9)), y, np.ones(500), trees.Growth(1, 5, 9, 4),
+                                       np.random.default_rng(7), copies=True)
+
+    def spread(f: int, c: int) -> float:
+        sides = [y[x[f] <= c], y[x[f] > c]]
+        return sum(len(s) * s.mean() * (1 - s.mean()) for s in sides if len(s)) if min(map(len, sides)) >= 5 else np.inf
+
+    assert spread(feature[0], cut[0]) == pytest.approx(min(spread(f, c) for f in drawn for c in range(8)))
+    assert feature[0] in drawn
