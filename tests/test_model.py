@@ -15,7 +15,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from recaudo.model import encoders, features, split, train, trees, workflow
+from recaudo.model import encoders, features, importance, split, train, trees, workflow
 from recaudo.model.candidates import ModelSettings
 from recaudo.operators import account, derive, evaluate
 from recaudo.sources import readers
@@ -214,3 +214,24 @@ def test_a_node_splits_on_the_best_of_the_predictors_it_drew():
 
     assert spread(feature[0], cut[0]) == pytest.approx(min(spread(f, c) for f in drawn for c in range(8)))
     assert feature[0] in drawn
+
+
+def test_importance_scores_all_shuffles_in_one_pass(spark, feats, monkeypatch):
+    passes, plain = [], train.score
+    model = train.fit_candidate(feats.filter("conjunto = 'train'"), "regresion_logistica", SMALL)
+    test_rows = feats.filter("conjunto = 'test'").localCheckpoint()
+    paired = importance.with_partner(test_rows.select("id_cxc", features.LABEL, *importance.PREDICTORS), 42)
+
+    def unions(rows) -> int:
+        return rows._jdf.queryExecution().analyzed().toString().count("Union")
+
+    def score(model, rows, keep):
+        passes.append(unions(rows))
+        return plain(model, rows, keep)
+
+    monkeypatch.setattr(train, "score", score)
+    lost = {r["predictor"]: r["caida_auc"] for r in importance.predictor_importance(model, test_rows).collect()}
+    assert set(lost) == set(importance.PREDICTORS) and passes == [unions(paired)]
+    # The shuffle of one predictor, done apart.
+    mixed = paired.withColumn("producto", F.col("_other")["producto"]).drop("_other")
+    assert lost["producto"] == pytest.approx(train.fold_auc(model, test_rows) - train.fold_auc(model, mixed), abs=1e-12)
